@@ -55,3 +55,15 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, the default parallelism of the jobs."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs and stream checkpoints, under the shared checkpoint folder.
+
+    Jobs that write (sinks, streaming queries) put their data and progress
+    here when the caller gives no destination, so every executor can reach it.
+    """
+    import uuid
+
+    root = require_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/eventide-runs/{name}-{uuid.uuid4().hex}"
