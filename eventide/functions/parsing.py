@@ -66,7 +66,7 @@ def parse_sensor_json(value: Column) -> Column:
     v = F.try_parse_json(value)
 
     def field_type(path: str) -> Column:
-        return F.schema_of_variant(F.variant_get(v, path))
+        return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     id_ok = field_type("$.id") == "STRING"

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators.ordered import Scan, chunk_sequence, sequence_scan
 
@@ -167,7 +168,7 @@ def running_top_n(df: DataFrame, keys: list[str], order: list[str], value: str,
     """
     base = df.where(F.col(value).isNotNull())
     chunks = chunk_sequence(base, keys, order)
-    schema = chunks.schema.add("_ltop", "array<int>")
+    schema = chunks.schema.add("_ltop", T.ArrayType(T.IntegerType()))
     local = (chunks.sortWithinPartitions("_chunk", *keys, "_idx")
              .mapInPandas(_top_n_batches(n, keys, value), schema).checkpoint(eager=True))
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)

@@ -54,15 +54,15 @@ def merge_sessions(df: DataFrame, keys: list[str], start_us: Column, end_us: Col
     that overlap or touch merge. Returns ``keys, session_start, session_end``
     (timestamps) and the combined columns.
     """
-    reduced = (df.withColumns({"_s": start_us, "_e": end_us}).groupBy(*keys, "_s")
-               .agg(F.max("_e").alias("_e"), *[a.alias(n) for n, a in aggs.items()]))
-    opened = sequence_scan(reduced, keys, ["_s"], [Scan("_prev_end", "max", F.col("_e"), inclusive=False)],
+    reduced = (df.withColumns({"_ss": start_us, "_se": end_us}).groupBy(*keys, "_ss")
+               .agg(F.max("_se").alias("_se"), *[a.alias(n) for n, a in aggs.items()]))
+    opened = sequence_scan(reduced, keys, ["_ss"], [Scan("_prev_end", "max", F.col("_se"), inclusive=False)],
                            position=None)
-    opened = opened.withColumn("_open", F.when(F.col("_prev_end").isNull() | (F.col("_s") > F.col("_prev_end")),
-                                               F.col("_s")))
-    assigned = sequence_scan(opened, keys, ["_s"], [Scan("_sess", "max", F.col("_open"))], position=None)
+    opened = opened.withColumn("_open", F.when(F.col("_prev_end").isNull() | (F.col("_ss") > F.col("_prev_end")),
+                                               F.col("_ss")))
+    assigned = sequence_scan(opened, keys, ["_ss"], [Scan("_sess", "max", F.col("_open"))], position=None)
     return (assigned.groupBy(*keys, "_sess")
-            .agg(F.max("_e").alias("_end"), *[c.alias(n) for n, c in combine.items()])
+            .agg(F.max("_se").alias("_end"), *[c.alias(n) for n, c in combine.items()])
             .select(*keys, F.timestamp_micros(F.col("_sess")).alias("session_start"),
                     F.timestamp_micros(F.col("_end")).alias("session_end"), *combine.keys()))
 
