@@ -15,9 +15,11 @@ all rows, so this module never does that. Instead it runs a two-level scan:
 2. **Local scan.** Window functions partitioned by ``(chunk, *keys)``: every
    group holds at most one chunk's rows.
 3. **Carry.** Only the first key of a chunk can continue from earlier chunks,
-   and only the last key can continue into the next one. So the cross-chunk
-   state is a table of at most ``n`` rows: a tiny window over chunk summaries
-   computes, per chunk, what the rows of earlier chunks contribute. That table
+   and only the last key can continue into the next one. Per-(chunk, key)
+   aggregates (partial aggregation, one grouped pass) give each chunk's first
+   and last key with their aggregates, so the cross-chunk state is a table of
+   at most ``n`` rows: a tiny window over it computes, per chunk, what the rows
+   of earlier chunks contribute. That table
    is broadcast (its size is bounded by ``n``, not by the data) and folded
    into the local results with plain column expressions.
 
@@ -138,19 +140,21 @@ def sequence_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[
         **{f"_l_{s.name}": _local_expr(s, wl) for s in scans},
     })
 
-    # Chunk summaries: first and last key, and the last (first) key's aggregates.
-    bounds = chunks.groupBy("_chunk").agg(
-        F.min_by(key, F.col("_idx")).alias("_fk"), F.max_by(key, F.col("_idx")).alias("_lk"))
-    tagged = chunks.join(F.broadcast(bounds), "_chunk")
-    last_aggs = (tagged.where(key.eqNullSafe(F.col("_lk"))).groupBy("_chunk")
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      *[_chunk_agg(s).alias(f"_a_{s.name}") for s in scans if s.kind != "next"]))
-    nexts = [s for s in scans if s.kind == "next"]
-    summary = bounds.join(last_aggs, "_chunk", "left")
-    if nexts:
-        first_aggs = (tagged.where(key.eqNullSafe(F.col("_fk"))).groupBy("_chunk")
-                      .agg(*[_chunk_agg(s).alias(f"_a_{s.name}") for s in nexts]))
-        summary = summary.join(first_aggs, "_chunk", "left")
+    # Chunk summaries. Chunks are sorted by key, so a chunk's first key is its
+    # smallest and its last key its largest: one grouped pass per (chunk, key),
+    # reduced inside each task before the shuffle, gives every key's aggregates,
+    # and a second tiny pass keeps the first and last key of each chunk.
+    per_key = chunks.groupBy("_chunk", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[_chunk_agg(s).alias(f"_a_{s.name}") for s in scans])
+    fields = ["_n", *[f"_a_{s.name}" for s in scans]]
+    packed = F.struct(*[F.col(f) for f in fields])
+    ends = per_key.select("_chunk", key.alias("_k"), packed.alias("_p")).groupBy("_chunk").agg(
+        F.min("_k").alias("_fk"), F.max("_k").alias("_lk"),
+        F.min_by("_p", "_k").alias("_first"), F.max_by("_p", "_k").alias("_last"))
+    from_last = ["_n", *[f"_a_{s.name}" for s in scans if s.kind != "next"]]
+    from_first = [f"_a_{s.name}" for s in scans if s.kind == "next"]
+    summary = ends.select("_chunk", "_fk", "_lk", *[F.col(f"_last.{f}").alias(f) for f in from_last],
+                          *[F.col(f"_first.{f}").alias(f) for f in from_first])
 
     # A chunk continues when its first key is the previous chunk's last key.
     # The rows of one key before chunk c sit in a run of chunks ending at c - 1:

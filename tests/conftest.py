@@ -1,9 +1,15 @@
 import os
+import sys
+import time
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,3 +50,4 @@ def odd_dir(data_dir):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="eventide-case-")
+
