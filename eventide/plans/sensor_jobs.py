@@ -410,7 +410,7 @@ def _session_sql(gap: int, measure: str) -> str:
 WITH d AS (SELECT sensor_id, ts, vc,
              CASE WHEN ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) <= {gap} THEN 0 ELSE 1 END AS brk
            FROM sensor_readings),
-s AS (SELECT *, SUM(brk) OVER (PARTITION BY sensor_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM d)
+s AS (SELECT *, SUM(brk) OVER (PARTITION BY sensor_id ORDER BY ts, brk DESC ROWS UNBOUNDED PRECEDING) AS sid FROM d)
 SELECT sensor_id, to_timestamp(MIN(ts)) AS session_start, to_timestamp(MAX(ts) + {gap}) AS session_end,
        {measure} FROM s GROUP BY sensor_id, sid"""
 
@@ -438,7 +438,7 @@ def session_sum(spark: SparkSession, base: str, gap_s: int = 2) -> DataFrame:
 SESSION_MEMBERS_SQL = """
 WITH d AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) <= 5 THEN 0 ELSE 1 END AS brk
            FROM sensor_readings),
-s AS (SELECT *, SUM(brk) OVER (PARTITION BY sensor_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM d)
+s AS (SELECT *, SUM(brk) OVER (PARTITION BY sensor_id ORDER BY ts, brk DESC ROWS UNBOUNDED PRECEDING) AS sid FROM d)
 SELECT seq, sensor_id, ts, to_timestamp(MIN(ts) OVER p) AS session_start,
        to_timestamp(MAX(ts) OVER p + 5) AS session_end
 FROM s WINDOW p AS (PARTITION BY sensor_id, sid)"""
@@ -456,8 +456,9 @@ WITH r AS (SELECT sensor_id, vc, ts * 1000000 AS s, ts * 1000000 + vc * 100000 A
            FROM sensor_readings WHERE vc IS NOT NULL AND vc > 0),
 m AS (SELECT *, MAX(e) OVER (PARTITION BY sensor_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
              AS pe FROM r),
-g AS (SELECT *, SUM(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
-             OVER (PARTITION BY sensor_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS sid FROM m)
+b AS (SELECT *, CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END AS brk FROM m),
+g AS (SELECT *, SUM(brk) OVER (PARTITION BY sensor_id ORDER BY s, brk DESC ROWS UNBOUNDED PRECEDING) AS sid
+      FROM b)
 SELECT sensor_id, make_timestamp(MIN(s)) AS session_start, make_timestamp(MAX(e)) AS session_end,
        CAST(SUM(vc) AS BIGINT) AS vc_sum FROM g GROUP BY sensor_id, sid"""
 
