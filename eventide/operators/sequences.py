@@ -115,13 +115,16 @@ def stretches_within(df: DataFrame, keys: list[str], order: list[str], step: Col
     ends = _last_within(a, keys, within)
     starts = ends.select(*keys, F.col("_apos").alias("_s"), "_last").where(
         F.col("_last") - F.col("_s") + 1 >= min_len)
-    spans = starts.select(*keys, "_s", F.explode(F.sequence(F.col("_s") + min_len - 1, F.col("_last"))).alias("_end"))
-    members = spans.select(*keys, "_s", "_end", F.explode(F.sequence("_s", "_end")).alias("_apos"))
+    # Gather each start's longest stretch once; every shorter stretch is a prefix of it.
+    members = starts.select(*keys, "_s", "_last", F.explode(F.sequence("_s", "_last")).alias("_apos"))
     joined = members.join(a.select(*keys, "_apos", "_e"), [*keys, "_apos"])
-    return (joined.groupBy(*keys, "_s", "_end")
-            .agg(F.array_sort(F.collect_list(F.struct(F.col("_apos").alias("p"), F.col("_e").alias("e"))))
-                 .alias("_m"))
-            .select(*keys, F.col("_s").alias("_apos"), F.transform("_m", lambda x: x["e"]).alias("_run")))
+    longest = (joined.groupBy(*keys, "_s", "_last")
+               .agg(F.array_sort(F.collect_list(F.struct(F.col("_apos").alias("p"), F.col("_e").alias("e"))))
+                    .alias("_m")))
+    lengths = F.sequence(F.lit(min_len), F.col("_last") - F.col("_s") + 1)
+    return (longest.select(*keys, "_s", F.transform("_m", lambda x: x["e"]).alias("_all"),
+                           F.explode(lengths).alias("_len"))
+            .select(*keys, F.col("_s").alias("_apos"), F.slice("_all", F.lit(1), F.col("_len")).alias("_run")))
 
 
 def _last_within(a: DataFrame, keys: list[str], within: float) -> DataFrame:

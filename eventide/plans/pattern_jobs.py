@@ -290,10 +290,12 @@ b AS (SELECT seq, ts, arrived_at FROM sensor_readings WHERE sensor_id = 'sensor_
 SELECT a.seq AS a_seq, b.seq AS b_seq FROM a JOIN b
   ON (b.ts, b.arrived_at, b.seq) > (a.ts, a.arrived_at, a.seq) AND b.ts - a.ts < 5"""
 
-SEQ_ONE_OR_MORE_SQL = _A_CTE + """
-SELECT list(z.seq ORDER BY z.p) AS seqs FROM a x JOIN a y ON y.p >= x.p AND y.ts - x.ts < 5
-JOIN a z ON z.p BETWEEN x.p AND y.p GROUP BY x.p, y.p"""
+_STRETCH_CTE = _A_CTE + """,
+l AS (SELECT p, MAX(p) OVER (ORDER BY ts RANGE BETWEEN CURRENT ROW AND 4 FOLLOWING) AS last FROM a),
+arr AS (SELECT list(seq ORDER BY p) AS s FROM a)"""
 
-SEQ_TIMES_OR_MORE_SQL = _A_CTE + """
-SELECT list(z.seq ORDER BY z.p) AS seqs FROM a x JOIN a y ON y.p > x.p AND y.ts - x.ts < 5
-JOIN a z ON z.p BETWEEN x.p AND y.p GROUP BY x.p, y.p"""
+SEQ_ONE_OR_MORE_SQL = _STRETCH_CTE + """
+SELECT list_slice(s, p, e) AS seqs FROM (SELECT l.p, unnest(range(l.p, l.last + 1)) AS e, arr.s FROM l, arr)"""
+
+SEQ_TIMES_OR_MORE_SQL = _STRETCH_CTE + """
+SELECT list_slice(s, p, e) AS seqs FROM (SELECT l.p, unnest(range(l.p + 1, l.last + 1)) AS e, arr.s FROM l, arr)"""
