@@ -16,7 +16,7 @@ from eventide.functions.parsing import parse_sensor_csv, parse_sensor_json
 from eventide.functions.text import split_drop_trailing
 from eventide.session import scratch_path
 from eventide.sources.tables import SCHEMAS, sensor_messages, sensor_readings
-from eventide.streaming.runner import file_stream, latest_per_key, run_available
+from eventide.streaming.runner import latest_per_key, run_available, table_stream
 
 CSV_TOPIC, JSON_TOPIC = "sensor_csv", "sensor_json"
 
@@ -116,7 +116,7 @@ FROM sensor_messages WHERE topic = 'sensor_csv' AND COALESCE({_CSV_VALID}, false
 
 
 def _log_stream(spark: SparkSession, base: str) -> DataFrame:
-    return file_stream(spark, base, SCHEMAS["sensor_messages"], "parquet", glob="sensor_messages.parquet")
+    return table_stream(spark, base, "sensor_messages", SCHEMAS["sensor_messages"])
 
 
 def sensor_topic_filter_copy(spark: SparkSession, base: str, sensor_id: str = "sensor_1") -> DataFrame:

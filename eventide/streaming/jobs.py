@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import space_words
 from eventide.session import scratch_path
 from eventide.sources.tables import SCHEMAS
-from eventide.streaming.runner import file_stream, latest_per_key, run_available
+from eventide.streaming.runner import file_stream, latest_per_key, run_available, table_stream
 
 
 def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -47,7 +47,7 @@ def stream_sensor_filter(spark: SparkSession, base: str, sensor_id: str = "senso
     The output only ever receives new rows; nothing is updated or retracted.
     """
     out = scratch_path(spark, "stream_append_query")
-    readings = file_stream(spark, base, SCHEMAS["sensor_readings"], "parquet", glob="sensor_readings.parquet")
+    readings = table_stream(spark, base, "sensor_readings", SCHEMAS["sensor_readings"])
     query = readings.where(F.col("sensor_id") == sensor_id).select("seq", "sensor_id", "ts", "vc")
     run_available(query, f"{out}/rows", f"{out}/checkpoint", output_mode="append")
     return spark.read.parquet(f"{out}/rows")

@@ -27,6 +27,19 @@ def file_stream(spark: SparkSession, folder: str, schema: str, fmt: str = "parqu
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, base: str, name: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of the table ``<base>/<name>.parquet``, a single file or a folder of files."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return file_stream(spark, path, schema, "parquet", max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, base, schema, "parquet", glob=f"{name}.parquet",
+                       max_files_per_trigger=max_files_per_trigger)
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
     """A topic as ``topic, partition, offset, key, value`` strings (needs the Kafka connector).
 
