@@ -83,7 +83,10 @@ def chunk_sequence(df: DataFrame, keys: list[str], order: list[str],
               .sortWithinPartitions(*cols)
               .withColumn("_chunk", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()))
-    return tagged.checkpoint(eager=True)
+    # A lazy reliable checkpoint: the returned DataFrame wraps one fixed RDD, so
+    # every later branch reads the same chunk ids (one range partitioner), and
+    # after the first job Spark writes it to the shared checkpoint folder.
+    return tagged.checkpoint(eager=False)
 
 
 def _local_expr(scan: Scan, wl: Window) -> Column:

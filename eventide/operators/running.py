@@ -170,7 +170,7 @@ def running_top_n(df: DataFrame, keys: list[str], order: list[str], value: str,
     chunks = chunk_sequence(base, keys, order)
     schema = chunks.schema.add("_ltop", T.ArrayType(T.IntegerType()))
     local = (chunks.sortWithinPartitions("_chunk", *keys, "_idx")
-             .mapInPandas(_top_n_batches(n, keys, value), schema).checkpoint(eager=True))
+             .mapInPandas(_top_n_batches(n, keys, value), schema).checkpoint(eager=False))
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     summary = local.groupBy("_chunk").agg(
         F.min_by(key, F.col("_idx")).alias("_fk"),
