@@ -33,7 +33,8 @@ def sustained_rise_alerts(df: DataFrame, keys: list[str], order: list[str], valu
     """
     delay_us = int(round(delay_s * 1_000_000))
     base = df.where(F.col(value).isNotNull())
-    s1 = sequence_scan(base, keys, order, [Scan("_prev", "prev", F.col(value))], position="_pos")
+    s1 = sequence_scan(base, keys, order, [Scan("_prev", "prev", F.col(value))], position="_pos",
+                       keep_chunks=True)
     rise = (F.col("_pos") == 1) | (F.col(value) > F.col("_prev"))
     s1 = s1.withColumn("_rise", rise)
     s2 = sequence_scan(s1, keys, order, [Scan("_run", "sum", F.when(F.col("_rise"), 0).otherwise(1))],

@@ -40,7 +40,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, arrival: str, tie: st
     merged = l.unionByName(r)
     order = ["_arr", "_side", "_tie"]
     prev = F.struct(F.col("_side"), F.col("_lp"), F.col("_rp"))
-    s1 = sequence_scan(merged, ["_key"], order, [Scan("_prev", "prev", prev)], position="_pos")
+    s1 = sequence_scan(merged, ["_key"], order, [Scan("_prev", "prev", prev)], position="_pos", keep_chunks=True)
     s1 = s1.withColumn("_change", F.coalesce(F.col("_side") != F.col("_prev._side"), F.lit(False)))
     s2 = sequence_scan(s1, ["_key"], order,
                        [Scan("_stretch", "max", F.when(~F.col("_change"), F.col("_pos")))], position=None)

@@ -127,13 +127,18 @@ def _add(a: Column, b: Column) -> Column:
 
 
 def sequence_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
-                  position: str | None = "_pos", n_chunks: int | None = None) -> DataFrame:
+                  position: str | None = "_pos", n_chunks: int | None = None,
+                  keep_chunks: bool = False) -> DataFrame:
     """Add running results along ``order`` within each key (or globally if no keys).
 
     Returns every input column plus one column per scan and, if ``position`` is
-    given, the row's 1-based position in its key's sequence.
+    given, the row's 1-based position in its key's sequence. With
+    ``keep_chunks`` the chunk columns stay on the result, and a later scan of it
+    with the same keys and order reuses those chunks instead of re-chunking.
     """
-    chunks = chunk_sequence(df, keys, order, n_chunks)
+    reuse = {"_chunk", "_idx"} <= set(df.columns)
+    chunks = df if reuse else chunk_sequence(df, keys, order, n_chunks)
+    visible = [c for c in df.columns if keep_chunks or c not in ("_chunk", "_idx")]
     key = _key_struct(keys)
     wl = Window.partitionBy("_chunk", *keys).orderBy("_idx")
 
@@ -217,4 +222,5 @@ def sequence_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[
         out[position] = F.when(first_key, F.col("_lrn") + F.coalesce(F.col("_c_n"), F.lit(0))).otherwise(
             F.col("_lrn")).cast("bigint")
     result = joined.withColumns(out)
-    return result.select(*df.columns, *out.keys())
+    extra = [c for c in ("_chunk", "_idx") if keep_chunks and c not in visible]
+    return result.select(*visible, *extra, *out.keys())

@@ -31,11 +31,11 @@ def _event(df: DataFrame, fields: list[str]) -> Column:
 
 
 def with_neighbours(df: DataFrame, keys: list[str], order: list[str], fields: list[str],
-                    prev: bool = False) -> DataFrame:
+                    prev: bool = False, keep_chunks: bool = False) -> DataFrame:
     """Add ``_next`` (and ``_prev``) structs of ``fields`` from the adjacent events."""
     ev = _event(df, fields)
     scans = [Scan("_next", "next", ev)] + ([Scan("_prev", "prev", ev)] if prev else [])
-    return sequence_scan(df, keys, order, scans, position="_pos")
+    return sequence_scan(df, keys, order, scans, position="_pos", keep_chunks=keep_chunks)
 
 
 def step_positions(df: DataFrame, keys: list[str], order: list[str], step: Column,

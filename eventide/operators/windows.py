@@ -57,7 +57,7 @@ def merge_sessions(df: DataFrame, keys: list[str], start_us: Column, end_us: Col
     reduced = (df.withColumns({"_ss": start_us, "_se": end_us}).groupBy(*keys, "_ss")
                .agg(F.max("_se").alias("_se"), *[a.alias(n) for n, a in aggs.items()]))
     opened = sequence_scan(reduced, keys, ["_ss"], [Scan("_prev_end", "max", F.col("_se"), inclusive=False)],
-                           position=None)
+                           position=None, keep_chunks=True)
     opened = opened.withColumn("_open", F.when(F.col("_prev_end").isNull() | (F.col("_ss") > F.col("_prev_end")),
                                                F.col("_ss")))
     assigned = sequence_scan(opened, keys, ["_ss"], [Scan("_sess", "max", F.col("_open"))], position=None)
@@ -72,7 +72,7 @@ def session_assignment(df: DataFrame, keys: list[str], start_us: Column, gap_us:
     with_s = df.withColumn("_s", start_us)
     reduced = with_s.groupBy(*keys, "_s").agg(F.lit(0).alias("_z"))
     opened = sequence_scan(reduced, keys, ["_s"], [Scan("_prev", "max", F.col("_s"), inclusive=False)],
-                           position=None)
+                           position=None, keep_chunks=True)
     opened = opened.withColumn("_open", F.when(F.col("_prev").isNull() | (F.col("_s") - F.col("_prev") > gap_us),
                                                F.col("_s")))
     assigned = sequence_scan(opened, keys, ["_s"], [Scan("_sess", "max", F.col("_open"))], position=None)

@@ -38,8 +38,9 @@ def failed_login_bursts(spark: SparkSession, base: str, within_s: int = 2) -> Da
     scan, so no pairs are enumerated beyond the matches themselves.
     """
     ev = login_events(spark, base)
-    pos = sequence_scan(ev, ["user_id"], EVENT_ORDER, [], position="_pos")
+    pos = sequence_scan(ev, ["user_id"], EVENT_ORDER, [], position="_pos", keep_chunks=True)
     fails = pos.where(F.col("event_type") == "fail")
+    # Failures are a subset of the user's sequence, so they reuse its chunks.
     fails = sequence_scan(fails, ["user_id"], EVENT_ORDER, [], position="_fpos")
     fails = fails.withColumn("_run", F.col("_pos") - F.col("_fpos"))
     # The last failure of the same run whose time is under the bound, per start.

@@ -175,7 +175,7 @@ def seq_until(spark: SparkSession, base: str, stop_above: int = 30) -> DataFrame
 def _a_with_next(spark: SparkSession, base: str) -> DataFrame:
     """sensor_1 readings numbered among themselves, each with its full-sequence successor."""
     r = sensor_readings(spark, base).withColumns({"_isa": is_a(), "_isb": is_b()})
-    n = seqs.with_neighbours(r, NO_KEY, ORDER, ["seq", "vc", "_isa", "_isb"])
+    n = seqs.with_neighbours(r, NO_KEY, ORDER, ["seq", "vc", "_isa", "_isb"], keep_chunks=True)
     return seqs.step_positions(n.drop("_pos"), NO_KEY, ORDER, F.col("_isa"))
 
 
