@@ -51,3 +51,13 @@ def stream_sensor_filter(spark: SparkSession, base: str, sensor_id: str = "senso
     query = readings.where(F.col("sensor_id") == sensor_id).select("seq", "sensor_id", "ts", "vc")
     run_available(query, f"{out}/rows", f"{out}/checkpoint", output_mode="append")
     return spark.read.parquet(f"{out}/rows")
+
+
+def stream_window_counts(stream: DataFrame, keys: list[str], time: str, size: str, delay: str) -> DataFrame:
+    """Rows per key and tumbling event-time window on a stream, with a watermark ``delay`` behind
+    the largest event time seen. In append mode a window is emitted once the watermark passes
+    its end; in update mode every change is emitted, so late rows within the delay correct it."""
+    return (stream.withWatermark(time, delay)
+            .groupBy(*keys, F.window(time, size).alias("w"))
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
