@@ -677,3 +677,48 @@ def partition_even(spark: SparkSession, base: str, n: int = 8) -> DataFrame:
     spread = r.repartition(n) if n >= current else r.coalesce(n)
     return spread.withColumn("part", F.spark_partition_id())
 
+
+
+# --- data quality ----------------------------------------------------------
+
+RESENT_READINGS_SQL = """
+SELECT seq, sensor_id, ts, vc, first_seq FROM (
+  SELECT *, first_value(seq) OVER (PARTITION BY sensor_id, ts, vc ORDER BY arrived_at, seq) AS first_seq
+  FROM sensor_readings) WHERE seq <> first_seq"""
+
+
+def resent_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Readings that arrive again: the same (sensor, ts, level) as an earlier arrival.
+
+    Each copy names the first arrival of its reading (``first_seq``). The first
+    arrival per reading is a partial aggregate; joining it back on the reading
+    lets adaptive execution split a reading with very many copies.
+    """
+    r = sensor_readings(spark, base).alias("r")
+    firsts = (r.groupBy("sensor_id", "ts", "vc")
+              .agg(F.min_by("seq", F.struct("arrived_at", "seq")).alias("first_seq")).alias("f"))
+    cond = [F.col("r.sensor_id") == F.col("f.sensor_id"), F.col("r.ts") == F.col("f.ts"),
+            F.col("r.vc").eqNullSafe(F.col("f.vc"))]
+    return (r.join(firsts, cond).where(F.col("r.seq") != F.col("f.first_seq"))
+            .select("r.seq", "r.sensor_id", "r.ts", "r.vc", "f.first_seq"))
+
+
+def arrival_delay_profile(spark: SparkSession, base: str, delay_s: int = 2) -> DataFrame:
+    """Per sensor, how late readings arrive: the spread of arrival minus event time.
+
+    Reports the count, the 50th, 90th and 99th percentile and the maximum delay
+    in milliseconds, the share of readings arriving before their event time, and
+    the share later than ``delay_s`` (what a watermark of that delay would set
+    aside). Percentiles are sketches merged across tasks (exact at this size).
+    """
+    r = sensor_readings(spark, base)
+    d = F.unix_millis("arrived_at") - F.col("ts") * 1000
+    return (r.withColumn("_d", d).groupBy("sensor_id")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.percentile_approx("_d", [0.5, 0.9, 0.99], 100000).alias("_q"),
+                 F.max("_d").alias("max_delay_ms"),
+                 F.avg((F.col("_d") < 0).cast("double")).alias("early_share"),
+                 F.avg((F.col("_d") > delay_s * 1000).cast("double")).alias("late_share"))
+            .select("sensor_id", "readings", F.col("_q")[0].alias("p50_delay_ms"),
+                    F.col("_q")[1].alias("p90_delay_ms"), F.col("_q")[2].alias("p99_delay_ms"),
+                    "max_delay_ms", "early_share", "late_share"))

@@ -82,3 +82,17 @@ def test_allowed_lateness_matches_model(spark, scratch_dir):
     got = sorted(((r["sensor_id"], int(r["window_start"].timestamp()), r["emit_no"], r["cnt"], r["trigger_seq"])
                   for r in S.allowed_lateness(spark, base).collect()), key=repr)
     assert got == _lateness_model(rows)
+
+
+def test_arrival_delay_profile_matches_exact_quantiles(spark, scratch_dir):
+    import numpy as np
+
+    rows = _log(3, n=300)
+    base = write_tables(spark, scratch_dir, sensor_readings=rows)
+    got = {r["sensor_id"]: r for r in S.arrival_delay_profile(spark, base).collect()}
+    for sid in {r[1] for r in rows}:
+        delays = sorted(int(r[4].timestamp() * 1000) - r[2] * 1000 for r in rows if r[1] == sid)
+        row = got[sid]
+        assert row["readings"] == len(delays) and row["max_delay_ms"] == delays[-1]
+        assert row["p50_delay_ms"] == delays[int(np.ceil(0.5 * len(delays))) - 1]
+        assert abs(row["late_share"] - sum(d > 2000 for d in delays) / len(delays)) < 1e-9
