@@ -9,8 +9,9 @@ from eventide.functions.text import split_drop_trailing
 from eventide.operators.ordered import Scan, sequence_scan
 
 # Above this many control rows the rule lookup switches from a broadcast to a
-# distributed as-of scan.
-MAX_BROADCAST_RULES = 100_000
+# distributed as-of scan. The broadcast form compares each data row with every
+# validity range, so the bound keeps that per-row work small as well.
+MAX_BROADCAST_RULES = 1_000
 
 
 def reconcile(left: DataFrame, right: DataFrame, key: str, arrival: str, tie: str,

@@ -62,3 +62,12 @@ def test_distinct_estimate_within_bound(spark, data_dir):
     exact = shop_jobs.unique_visitors(spark, base).first()["uv"]
     estimate = shop_jobs.unique_visitors_approx(spark, base).first()["uv_estimate"]
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_rule_lookup_scan_path_equals_broadcast_path(spark, small_dir, monkeypatch):
+    from eventide.operators import joins
+
+    broadcast = sorted(tuple(r) for r in S.apply_latest_rule(spark, small_dir).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_RULES", 0)
+    scanned = sorted(tuple(r) for r in S.apply_latest_rule(spark, small_dir).collect())
+    assert broadcast == scanned

@@ -34,3 +34,28 @@ def test_append_only_stream_equals_batch_filter(spark, scratch_dir):
                                          (" sensor_1", 4, 7), ("sensor_1", 5, 8)])
     got = sorted(tuple(r) for r in stream_sensor_filter(spark, base).collect())
     assert got == [(1, "sensor_1", 1, 5), (3, "sensor_1", 3, None), (5, "sensor_1", 5, 8)]
+
+
+def test_stateful_running_levels_equal_batch(spark, scratch_dir):
+    from eventide.plans import sensor_jobs
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming.runner import file_stream, run_available
+    from eventide.streaming.stateful import STATE_STORE_CONF, running_levels
+
+    for k, v in STATE_STORE_CONF.items():
+        spark.conf.set(k, v)
+    rows = [("sensor_1", 1, 10), ("sensor_2", 2, 30), ("sensor_1", 3, 25), ("sensor_1", 4, None),
+            ("sensor_2", 5, 31), ("sensor_1", 6, 12), ("sensor_2", 7, 50), ("sensor_1", 8, 13)]
+    base = readings(spark, os.path.join(scratch_dir, "table"), rows)
+    table = spark.read.parquet(os.path.join(base, "sensor_readings.parquet"))
+    source = os.path.join(scratch_dir, "landing")
+    for lo in range(1, 9, 3):
+        table.where(f"seq >= {lo} AND seq < {lo + 3}").coalesce(1).write.mode("append").parquet(source)
+    stream = file_stream(spark, source, SCHEMAS["sensor_readings"], max_files_per_trigger=1)
+    out = os.path.join(scratch_dir, "out")
+    run_available(running_levels(stream), out, os.path.join(scratch_dir, "ckpt"))
+    streamed = spark.read.parquet(out)
+    totals = bag(streamed.select("seq", "sensor_id", "vc", "total").collect())
+    assert totals == bag(sensor_jobs.running_sum(spark, base).collect())
+    jumps = bag(streamed.where("jump").select("seq", "sensor_id", "vc", "prev_vc").collect())
+    assert jumps == bag(sensor_jobs.jump_alert(spark, base).select("seq", "sensor_id", "vc", "prev_vc").collect())
