@@ -38,11 +38,10 @@ from pyspark.sql import functions as F
 
 from eventide.session import require_checkpoint_dir, shuffle_partitions
 
-# Chunks per shuffle partition: several chunks per task keep the local windows
-# balanced after hashing chunk ids onto tasks.
-CHUNKS_PER_PARTITION = 4
 # The carry table has one row per chunk and is broadcast; this bounds it.
 MAX_CHUNKS = 200_000
+# Session setting that fixes the chunk count (otherwise adaptive execution sizes it).
+CHUNKS_CONF = "eventide.scan.chunks"
 
 KINDS = ("sum", "count", "max", "min", "first", "prev", "next")
 
@@ -72,15 +71,25 @@ def chunk_sequence(df: DataFrame, keys: list[str], order: list[str],
     Adds ``_chunk`` (contiguous range id) and ``_idx`` (increasing along the
     order inside a chunk). ``order`` must end in a column that is unique within
     a key, so that the sequence is total.
+
+    The chunk count is ``n_chunks`` if given, else the session setting
+    ``eventide.scan.chunks`` if set, else left to adaptive execution: the range
+    exchange starts from the shuffle partition count and adjacent ranges are
+    coalesced to the advisory partition size, which keeps chunks contiguous.
     """
     spark = df.sparkSession
     require_checkpoint_dir(spark)
-    n = n_chunks or shuffle_partitions(spark) * CHUNKS_PER_PARTITION
-    if n > MAX_CHUNKS:
-        raise ValueError(f"{n} chunks exceed the carry-table bound of {MAX_CHUNKS}")
+    forced = n_chunks or int(spark.conf.get(CHUNKS_CONF, "0") or 0)
     cols = [*keys, *order]
-    tagged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
+    if forced:
+        if forced > MAX_CHUNKS:
+            raise ValueError(f"{forced} chunks exceed the carry-table bound of {MAX_CHUNKS}")
+        ranged = df.repartitionByRange(forced, *cols)
+    elif shuffle_partitions(spark) > MAX_CHUNKS:
+        ranged = df.repartitionByRange(MAX_CHUNKS, *cols)
+    else:
+        ranged = df.repartitionByRange(*cols)
+    tagged = (ranged.sortWithinPartitions(*cols)
               .withColumn("_chunk", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()))
     # A lazy reliable checkpoint: the returned DataFrame wraps one fixed RDD, so

@@ -22,6 +22,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+               .config("eventide.scan.chunks", "7")
                .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
