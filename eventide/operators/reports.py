@@ -52,8 +52,10 @@ def tokens(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") ->
 
 
 def is_page_view(behavior: Column | str = "behavior") -> Column:
+    """Exactly ``pv``; a plain equality, so the filter is pushed into the Parquet scan
+    (a null behaviour compares to null, which a filter drops)."""
     b = F.col(behavior) if isinstance(behavior, str) else behavior
-    return F.coalesce(b == PAGE_VIEW, F.lit(False))
+    return b == PAGE_VIEW
 
 
 def page_views(behavior: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ SEQ_SINGLE_SQL = "SELECT seq AS a_seq FROM sensor_readings WHERE sensor_id = 'se
 
 def seq_single(spark: SparkSession, base: str) -> DataFrame:
     """Every sensor_1 reading is a match by itself."""
-    return sensor_readings(spark, base).where(is_a()).select(F.col("seq").alias("a_seq"))
+    return sensor_readings(spark, base).where(F.col("sensor_id") == "sensor_1").select(F.col("seq").alias("a_seq"))
 
 
 SEQ_NEXT_SQL = _NEXT_CTE + "\nSELECT seq AS a_seq, nseq AS b_seq FROM n WHERE sensor_id = 'sensor_1' AND nid = 'sensor_2'"

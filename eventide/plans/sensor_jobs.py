@@ -102,7 +102,7 @@ def seq_conditions(spark: SparkSession, base: str) -> DataFrame:
     """Single-step pattern with combined conditions: (sensor_1 and level > 20) or level < 50."""
     r = sensor_readings(spark, base)
     cond = ((F.col("sensor_id") == "sensor_1") & (F.col("vc") > 20)) | (F.col("vc") < 50)
-    return r.where(F.coalesce(cond, F.lit(False))).select("seq", "sensor_id", "vc")
+    return r.where(cond).select("seq", "sensor_id", "vc")
 
 
 # --- grouped ---------------------------------------------------------------
