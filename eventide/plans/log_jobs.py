@@ -32,39 +32,28 @@ def failed_login_bursts(spark: SparkSession, base: str, within_s: int = 2) -> Da
 
     Failures are numbered within their user's sequence (position) and within
     the user's failures; adjacent failures share ``position - failure number``
-    (a run id). Since event times never decrease along a run, the stretches
-    starting at a failure end at every later failure of the run up to the last
-    one under the time bound; that last one is found with one chunked as-of
-    scan, so no pairs are enumerated beyond the matches themselves.
+    (a run id). The second numbering runs on a subset of the first pass's
+    chunks, so it needs no new range exchange. A stretch is then a pair of
+    failures of one run less than ``within_s`` apart: a band join on the run
+    and a time bucket of that width (and the next bucket), which only pairs
+    failures that are close in time, so the work follows the matches.
     """
     ev = login_events(spark, base)
     pos = sequence_scan(ev, ["user_id"], EVENT_ORDER, [], position="_pos", keep_chunks=True)
     fails = pos.where(F.col("event_type") == "fail")
     # Failures are a subset of the user's sequence, so they reuse its chunks.
     fails = sequence_scan(fails, ["user_id"], EVENT_ORDER, [], position="_fpos")
-    fails = fails.withColumn("_run", F.col("_pos") - F.col("_fpos"))
-    # The last failure of the same run whose time is under the bound, per start.
-    marks = fails.select("user_id", "_run", (F.col("event_time") + within_s).alias("_v"), F.lit(1).alias("_kind"),
-                         F.lit(None).cast("bigint").alias("_p"), F.col("_fpos").alias("_start"))
-    evs = fails.select("user_id", "_run", F.col("event_time").alias("_v"), F.lit(0).alias("_kind"),
-                       F.col("_fpos").alias("_p"), F.lit(None).cast("bigint").alias("_start"))
-    merged = evs.unionByName(marks).withColumns({"_nv": -F.col("_v"), "_tie": F.coalesce("_p", "_start")})
-    looked = sequence_scan(merged, ["user_id", "_run"], ["_nv", "_kind", "_tie"],
-                           [Scan("_out", "min", F.col("_p"))], position=None)
-    run_end = fails.groupBy("user_id", "_run").agg(F.max("_fpos").alias("_maxp"))
-    limits = (looked.where(F.col("_kind") == 1).join(run_end, ["user_id", "_run"])
-              .select("user_id", "_run", F.col("_start").alias("_fpos"),
-                      F.coalesce(F.col("_out") - 1, F.col("_maxp")).alias("_last")))
-    starts = fails.join(limits, ["user_id", "_run", "_fpos"]).where(F.col("_last") > F.col("_fpos"))
-    spans = starts.select("user_id", "_run", F.col("_fpos").alias("_first_pos"), F.col("seq").alias("first_seq"),
-                          F.col("event_time").alias("first_time"),
-                          F.explode(F.sequence(F.col("_fpos") + 1, F.col("_last"))).alias("_fpos"))
-    ends = fails.select("user_id", "_run", "_fpos", F.col("seq").alias("last_seq"),
-                        F.col("event_time").alias("last_time"))
-    return (spans.join(ends, ["user_id", "_run", "_fpos"])
-            .select("user_id", "first_seq", "last_seq",
-                    (F.col("_fpos") - F.col("_first_pos") + 1).cast("int").alias("n_fails"),
-                    "first_time", "last_time"))
+    fails = fails.select("user_id", (F.col("_pos") - F.col("_fpos")).alias("_run"), "_fpos", "seq", "event_time",
+                         F.floor(F.col("event_time") / within_s).cast("bigint").alias("_bk"))
+    first = fails.select("user_id", "_run", "_bk", F.col("_fpos").alias("_p1"), F.col("seq").alias("first_seq"),
+                         F.col("event_time").alias("first_time"))
+    last = fails.select("user_id", "_run", F.col("_fpos").alias("_p2"), F.col("seq").alias("last_seq"),
+                        F.col("event_time").alias("last_time"),
+                        F.explode(F.array(F.col("_bk"), F.col("_bk") - 1)).alias("_bk"))
+    pairs = first.join(last, ["user_id", "_run", "_bk"]).where(
+        (F.col("_p2") > F.col("_p1")) & (F.col("last_time") - F.col("first_time") < within_s))
+    return pairs.select("user_id", "first_seq", "last_seq",
+                        (F.col("_p2") - F.col("_p1") + 1).cast("int").alias("n_fails"), "first_time", "last_time")
 
 
 ORDER_PAYMENT_TIMEOUT_SQL = """
