@@ -15,10 +15,6 @@ from pyspark.sql import types as T
 from eventide.operators.ordered import Scan, chunk_sequence, sequence_scan
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
                 name: str = "total") -> DataFrame:
     """Sum of non-null ``value`` so far per key; null while none has been seen."""

@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ordered import Scan, sequence_scan
 
-EVENT_FIELDS = "_ev"
-
-
 def _event(df: DataFrame, fields: list[str]) -> Column:
     return F.struct(*[F.col(f) for f in fields])
 

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from eventide.functions.time import seconds_interval
 from eventide.operators.ordered import Scan, sequence_scan
 
-MICROS = 1_000_000
-
 
 def _bounds(w: str = "w") -> list[Column]:
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]

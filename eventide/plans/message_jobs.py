@@ -8,7 +8,6 @@ keep their consumer positions in a checkpoint folder.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
