@@ -49,9 +49,8 @@ def parse_sensor_records(spark: SparkSession, base: str) -> DataFrame:
 
 def write_parsed(parsed: DataFrame, readings_path: str, quarantine_path: str) -> None:
     """Write valid readings and quarantined messages as two tables."""
-    parsed.where("valid").select("partition", "offset", "sensor_id", "ts", "vc").write.mode(
-        "overwrite").parquet(readings_path)
-    parsed.where("NOT valid").select("partition", "offset", "raw").write.mode("overwrite").parquet(quarantine_path)
+    parsed.where("valid").select("partition", "offset", "sensor_id", "ts", "vc").write.parquet(readings_path)
+    parsed.where("NOT valid").select("partition", "offset", "raw").write.parquet(quarantine_path)
 
 
 def parse_sensor_records_written(spark: SparkSession, base: str) -> DataFrame:

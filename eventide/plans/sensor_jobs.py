@@ -72,7 +72,7 @@ def route_by_threshold(spark: SparkSession, base: str, limit: int = 5) -> DataFr
 
 def write_routed(routed: DataFrame, path: str) -> None:
     """Write each output to its own folder (``output=main`` / ``output=side``) in one pass."""
-    routed.write.mode("overwrite").partitionBy("output").parquet(path)
+    routed.write.partitionBy("output").parquet(path)
 
 
 EVENT_TIME_COLUMN_SQL = "SELECT *, to_timestamp(ts) AS event_time FROM sensor_readings"
@@ -595,11 +595,18 @@ def sql_inline(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_table_query(spark: SparkSession, base: str, catalog: str = "spark_catalog",
-                        database: str = "sensors", table: str = "sensor") -> DataFrame:
-    """Save the readings as a catalog table, select catalog and database, read it by bare name."""
+                        database: str | None = None, table: str = "sensor") -> DataFrame:
+    """Save the readings as a catalog table, select catalog and database, read it by bare name.
+
+    Without ``database`` a new database is created for the run, so no existing
+    table is ever replaced.
+    """
+    import uuid
+
+    database = database or f"sensors_{uuid.uuid4().hex[:12]}"
     spark.catalog.setCurrentCatalog(catalog)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    sensor_readings(spark, base).write.mode("overwrite").saveAsTable(f"{database}.{table}")
+    sensor_readings(spark, base).write.saveAsTable(f"{database}.{table}")
     spark.catalog.setCurrentDatabase(database)
     try:
         return spark.table(table).select(*READING_COLS)

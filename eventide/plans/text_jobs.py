@@ -30,7 +30,7 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
 
 def write_word_count(counts: DataFrame, path: str) -> None:
     """Write the counts as a Parquet table."""
-    counts.write.mode("overwrite").parquet(path)
+    counts.write.parquet(path)
 
 
 WORD_COUNT_RUNNING_SQL = """

@@ -57,15 +57,20 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint: str, output_mod
     """Process all currently available input of ``stream`` into ``sink_path``, then stop.
 
     Append-mode results go straight to files; update-mode results (running
-    aggregates) are written per micro-batch with the batch id, so a replayed
-    batch overwrites its own output instead of duplicating it.
+    aggregates) are written per micro-batch under ``batch=<id>``. A replayed
+    batch whose output was already committed is skipped, so it is neither
+    duplicated nor rewritten.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if output_mode == "append":
         query = writer.format(fmt).option("path", sink_path).trigger(availableNow=True).start()
     else:
+        spark = stream.sparkSession
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").format(fmt).save(f"{sink_path}/batch={batch_id}")
+            target = f"{sink_path}/batch={batch_id}"
+            if not _committed(spark, target):
+                batch.write.format(fmt).save(target)
 
         query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
     try:
@@ -77,6 +82,13 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint: str, output_mod
         raise query.exception()
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` finished (Spark leaves ``_SUCCESS`` after a committed write)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def latest_per_key(spark: SparkSession, sink_path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
     """The last emitted row per key from an update-mode sink written by :func:`run_available`."""
     from pyspark.sql import functions as F
