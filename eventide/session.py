@@ -31,12 +31,14 @@ def build_session(master: str | None = None, app_name: str = "eventide",
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the session names.
+    """Return the shared checkpoint folder the session names, setting it if needed.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
     ``setCheckpointDir``). It must be on storage every executor can reach, so
-    that checkpointed data survives the loss of any executor; the jobs never
-    pick a machine-local folder themselves.
+    that checkpointed data survives the loss of any executor. When the session
+    names none, a folder under the session's warehouse directory (the
+    cluster-wide location for managed tables) is used; never a machine-local
+    temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,10 +46,8 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "This job checkpoints intermediate results: set spark.checkpoint.dir to a folder "
-            "on shared storage (for example an HDFS or object-store path)."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_eventide_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
