@@ -33,8 +33,9 @@ def comma_space_tokens(line: Column | str) -> Column:
 def split_drop_trailing(value: Column | str, delimiter: str) -> Column:
     """Cut at every ``delimiter``, keep leading and inner empty pieces, drop trailing ones.
 
-    This is how ``String.split`` behaves in JVM languages: ``"a__b_"``
-    gives ``["a", "", "b"]`` and ``"_"`` or ``""`` give no piece at all. The
+    This follows ``String.split`` of JVM languages (``"a__b_"`` gives
+    ``["a", "", "b"]`` and ``"_"`` gives no piece), except that an empty string
+    also gives no piece. The
     trailing delimiters are stripped with ``\\z`` (the absolute end of input), so
     a trailing carriage return still counts as a piece.
     """
