@@ -35,3 +35,8 @@ def seconds_interval(seconds: int | float) -> str:
     if float(seconds).is_integer():
         return f"{int(seconds)} seconds"
     return f"{int(round(seconds * 1_000_000))} microseconds"
+
+
+def window_label(start: Column | str, end: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """A readable ``[start, end)`` label for a window (bounds formatted in the session time zone)."""
+    return F.format_string("[%s, %s)", F.date_format(_col(start), fmt), F.date_format(_col(end), fmt))

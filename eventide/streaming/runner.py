@@ -97,3 +97,20 @@ def latest_per_key(spark: SparkSession, sink_path: str, keys: list[str], fmt: st
     cols = [c for c in batches.columns if c != "batch"]
     last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch"))
     return batches.groupBy(*keys).agg(last.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def kafka_sensor_readings(spark: SparkSession, servers: str, topic: str, fmt: str = "json",
+                          starting_offsets: str = "latest") -> DataFrame:
+    """A sensor topic as typed readings (``sensor_id, ts, vc``) plus ``valid`` and the raw value.
+
+    ``fmt`` is ``json`` or ``csv``; parsing is the strict, total parser of
+    :mod:`eventide.functions.parsing`, so malformed messages are flagged, not fatal.
+    """
+    from pyspark.sql import functions as F
+
+    from eventide.functions.parsing import parse_sensor_csv, parse_sensor_json
+
+    raw = kafka_stream(spark, servers, topic, starting_offsets)
+    parsed = parse_sensor_json(F.col("value")) if fmt == "json" else parse_sensor_csv(F.col("value"))
+    return raw.select("partition", "offset", "value", parsed.alias("_p")).select(
+        "partition", "offset", "_p.valid", "_p.sensor_id", "_p.ts", "_p.vc", "value")

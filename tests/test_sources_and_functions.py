@@ -39,3 +39,11 @@ def test_watermarked_stream_counts(spark, scratch_dir):
     got = spark.read.parquet(out).groupBy("id", "window_start").agg(F.max("cnt").alias("cnt"))
     assert sorted((r.id, int(r.window_start.timestamp()), r.cnt) for r in got.collect()) == [
         ("s1", 0, 2), ("s1", 5, 1), ("s1", 30, 1), ("s2", 0, 1)]
+
+
+def test_window_label(spark):
+    from eventide.functions.time import window_label
+
+    df = spark.createDataFrame([(0, 5)], "s long, e long").select(
+        F.timestamp_seconds("s").alias("s"), F.timestamp_seconds("e").alias("e"))
+    assert df.select(window_label("s", "e")).first()[0] == "[1970-01-01 00:00:00, 1970-01-01 00:00:05)"
