@@ -59,3 +59,23 @@ def test_stateful_running_levels_equal_batch(spark, scratch_dir):
     assert totals == bag(sensor_jobs.running_sum(spark, base).collect())
     jumps = bag(streamed.where("jump").select("seq", "sensor_id", "vc", "prev_vc").collect())
     assert jumps == bag(sensor_jobs.jump_alert(spark, base).select("seq", "sensor_id", "vc", "prev_vc").collect())
+
+
+def test_streamed_late_rows_equal_batch_when_each_reading_is_a_batch(spark, scratch_dir):
+    from eventide.plans import sensor_jobs
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming.lateness import tag_late_readings
+    from eventide.streaming.runner import file_stream, run_available
+
+    times = [1, 4, 7, 8, 2, 5, 11, 12, 3, 30]
+    base = readings(spark, os.path.join(scratch_dir, "table"), [("sensor_1", t, 1) for t in times])
+    table = spark.read.parquet(os.path.join(base, "sensor_readings.parquet"))
+    source = os.path.join(scratch_dir, "landing")
+    for seq in range(1, len(times) + 1):
+        table.where(f"seq = {seq}").coalesce(1).write.mode("append").parquet(source)
+    stream = file_stream(spark, source, SCHEMAS["sensor_readings"], max_files_per_trigger=1)
+    out = os.path.join(scratch_dir, "tagged")
+    run_available(tag_late_readings(stream), out, os.path.join(scratch_dir, "ckpt"))
+    streamed = sorted(r["seq"] for r in spark.read.parquet(out).where("too_late").collect())
+    batch = sorted(r["seq"] for r in sensor_jobs.late_rows_output(spark, base).collect())
+    assert streamed == batch == [9]
