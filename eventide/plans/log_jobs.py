@@ -140,3 +140,37 @@ def union_tagged(spark: SparkSession, base: str) -> DataFrame:
     r = receipts(spark, base).select(F.lit("receipt").alias("source"), "seq", "tx_id",
                                      F.col("pay_channel").alias("event_type"), "event_time", "arrived_at")
     return o.unionByName(r)
+
+
+HOURLY_ORDER_FUNNEL_SQL = """
+WITH t AS (SELECT order_id, seq, event_type, event_time, arrived_at,
+                  lead(event_type) OVER w AS nt, lead(event_time) OVER w AS nts
+           FROM order_events WINDOW w AS (PARTITION BY order_id ORDER BY event_time, arrived_at, seq))
+SELECT to_timestamp(event_time - event_time % 3600) AS hour,
+       COUNT(*) FILTER (WHERE event_type = 'create') AS created,
+       COUNT(*) FILTER (WHERE event_type = 'pay') AS pay_events,
+       COUNT(*) FILTER (WHERE event_type = 'cancel') AS cancelled,
+       COUNT(*) FILTER (WHERE event_type = 'create' AND nt = 'pay' AND nts - event_time < 900) AS paid_in_time
+FROM t GROUP BY event_time - event_time % 3600"""
+
+
+def hourly_order_funnel(spark: SparkSession, base: str, limit_s: int = 900) -> DataFrame:
+    """Per hour of event time: orders created, payment events, cancellations, and creates paid in time.
+
+    "Paid in time" is the unpaid-order rule (the order's very next event is a
+    ``pay`` less than ``limit_s`` later), so the funnel and the timeout job
+    agree. The next-event lookup is the chunked scan; the hourly counts are a
+    partial aggregate.
+    """
+    ev = order_events(spark, base)
+    nxt = F.struct(F.col("event_type").alias("t"), F.col("event_time").alias("at"))
+    s = sequence_scan(ev, ["order_id"], EVENT_ORDER, [Scan("_n", "next", nxt)], position=None)
+    et = F.col("event_type")
+    in_time = (et == "create") & (F.col("_n.t") == "pay") & (F.col("_n.at") - F.col("event_time") < limit_s)
+    hour = F.col("event_time") - F.pmod(F.col("event_time"), F.lit(3600))
+    return (s.groupBy(hour.alias("_h"))
+            .agg(F.count(F.when(et == "create", 1)).alias("created"),
+                 F.count(F.when(et == "pay", 1)).alias("pay_events"),
+                 F.count(F.when(et == "cancel", 1)).alias("cancelled"),
+                 F.count(F.when(in_time, 1)).alias("paid_in_time"))
+            .select(F.timestamp_seconds("_h").alias("hour"), "created", "pay_events", "cancelled", "paid_in_time"))

@@ -729,3 +729,27 @@ def arrival_delay_profile(spark: SparkSession, base: str, delay_s: int = 2) -> D
             .select("sensor_id", "readings", F.col("_q")[0].alias("p50_delay_ms"),
                     F.col("_q")[1].alias("p90_delay_ms"), F.col("_q")[2].alias("p99_delay_ms"),
                     "max_delay_ms", "early_share", "late_share"))
+
+
+SENSOR_ERROR_REPORT_SQL = """
+SELECT sensor_id, COUNT(*) AS readings, COUNT(*) FILTER (WHERE vc IS NULL) AS missing_level,
+       COUNT(*) FILTER (WHERE vc = -1) AS error_code, COUNT(*) FILTER (WHERE vc = 9999) AS fault_code,
+       COUNT(*) FILTER (WHERE vc IS NOT NULL AND vc <> -1 AND vc <> 9999) AS usable
+FROM sensor_readings GROUP BY sensor_id"""
+
+
+def sensor_error_report(spark: SparkSession, base: str, error_code: int = -1, fault_code: int = 9999) -> DataFrame:
+    """Per sensor id (exact), how many readings are usable, missing a level, or carry a code.
+
+    The level ``-1`` is the sensors' error code and ``9999`` their fault code;
+    ids spelled differently (case, spaces) show up as their own rows, which is
+    how they are found and fixed upstream. One grouped pass with partial
+    aggregation.
+    """
+    vc = F.col("vc")
+    return sensor_readings(spark, base).groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(vc.isNull(), 1)).alias("missing_level"),
+        F.count(F.when(vc == error_code, 1)).alias("error_code"),
+        F.count(F.when(vc == fault_code, 1)).alias("fault_code"),
+        F.count(F.when(vc.isNotNull() & (vc != error_code) & (vc != fault_code), 1)).alias("usable"))
