@@ -105,12 +105,14 @@ def count_groups(df: DataFrame, keys: list[str], order: list[str], size: int = 5
     on the key; adaptive execution broadcasts that table when it is small and
     splits a hot key's partition otherwise.
     """
-    s = sequence_scan(df, keys, order, [], position="_pos")
-    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
+    group = keys or ["_all"]
+    base = df if keys else df.withColumn("_all", F.lit(0))
+    s = sequence_scan(base, group, order, [], position="_pos").alias("s")
+    totals = base.groupBy(*group).agg(F.count(F.lit(1)).alias("_total")).alias("t")
     s = s.withColumn("group_no", F.floor((F.col("_pos") - 1) / size).cast("bigint") + 1)
-    return (s.join(totals, [s[k].eqNullSafe(totals[k]) for k in keys] if keys else F.lit(True))
-            .where(F.col("group_no") <= F.floor(F.col("_total") / size))
-            .select(*[s[c] for c in df.columns], "group_no"))
+    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in group]
+    return (s.join(totals, cond).where(F.col("group_no") <= F.floor(F.col("_total") / size))
+            .select(*[F.col(f"s.{c}") for c in df.columns], "group_no"))
 
 
 def count_slide_sums(df: DataFrame, keys: list[str], order: list[str], value: str, size: int,
