@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_micros
 from eventide.operators import reports, windows
+from eventide.session import scratch_path
 from eventide.sources.tables import word_lines
 
 LINE_ORDER = ["arrived_at", "line_id"]
@@ -33,6 +34,13 @@ def write_word_count(counts: DataFrame, path: str) -> None:
     counts.write.parquet(path)
 
 
+def word_count_written(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Count words over the line files, write the counts as a table, and return the table read back."""
+    out = path or scratch_path(spark, "word_count")
+    write_word_count(word_count(spark, base), out)
+    return spark.read.parquet(out)
+
+
 WORD_COUNT_RUNNING_SQL = """
 WITH w AS (SELECT line_id, arrived_at, unnest(string_split(line, ' ')) AS word,
                   generate_subscripts(string_split(line, ' '), 1) AS i FROM word_lines),
