@@ -1,0 +1 @@
+"""Structured Streaming: runners over file streams or topics, and the streaming jobs."""

@@ -47,3 +47,21 @@ def test_global_scan_matches_single_window(spark):
                      F.row_number().over(w).alias("_pos"))
     cols = ["seq", "mxe", "p", "nx", "_pos"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(seed=st.integers(0, 10_000), chunks=st.integers(1, 23), n=st.integers(1, 300))
+def test_scan_matches_windows_for_any_chunking(spark, seed, chunks, n):
+    df = spark.createDataFrame(_rows(n, seed), "seq long, k string, t long, v int")
+    got = sequence_scan(df, ["k"], ["t", "seq"], [Scan("s", "sum", F.col("v")), Scan("p", "prev", F.col("v")),
+                                                  Scan("nx", "next", F.col("seq"))], n_chunks=chunks)
+    w = Window.partitionBy("k").orderBy("t", "seq")
+    want = df.select("seq", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
+                     F.lag("v").over(w).alias("p"), F.lead("seq").over(w).alias("nx"),
+                     F.row_number().over(w).alias("_pos"))
+    cols = ["seq", "s", "p", "nx", "_pos"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
