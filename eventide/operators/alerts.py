@@ -40,13 +40,20 @@ def sustained_rise_alerts(df: DataFrame, keys: list[str], order: list[str], valu
     s2 = sequence_scan(s1, keys, order, [Scan("_run", "sum", F.when(F.col("_rise"), 0).otherwise(1))],
                        position=None)
     s2 = s2.withColumn("_at", F.unix_micros(F.col(clock)))
-    runs = (s2.groupBy(*keys, "_run")
-            .agg(F.min("_at").alias("_start"),
-                 F.array_sort(F.collect_list(F.when(F.col("_rise"), F.struct(F.col("_at").alias("at"),
-                                                                             F.col(id_col).alias("id"))))
-                              ).alias("_rises")))
-    cancels = runs.select(*keys, (F.col("_run") - 1).alias("_run"), F.col("_start").alias("_cancel"))
-    runs = runs.join(cancels, [*keys, "_run"], "left")
+    # One grouped pass per (key, run): rises add their arrival and id to their
+    # run, and every non-rise also reports its arrival as the cancel time of the
+    # run it ends (the previous one).
+    entry_t = "struct<run:bigint,rise:struct<at:bigint,id:bigint>,cancel:bigint>"
+    own = F.struct(F.col("_run").cast("bigint").alias("run"),
+                   F.when(F.col("_rise"), F.struct(F.col("_at").alias("at"), F.col(id_col).cast("bigint").alias("id")))
+                   .alias("rise"), F.lit(None).cast("bigint").alias("cancel")).cast(entry_t)
+    ends = F.struct((F.col("_run") - 1).cast("bigint").alias("run"),
+                    F.lit(None).cast("struct<at:bigint,id:bigint>").alias("rise"),
+                    F.col("_at").alias("cancel")).cast(entry_t)
+    entries = s2.select(*keys, F.explode(F.when(F.col("_rise"), F.array(own)).otherwise(F.array(own, ends)))
+                        .alias("_e"))
+    runs = (entries.groupBy(*keys, F.col("_e.run").alias("_run"))
+            .agg(F.array_sort(F.collect_list("_e.rise")).alias("_rises"), F.max("_e.cancel").alias("_cancel")))
     chain_t = "array<struct<at:bigint,id:bigint>>"
     chain = F.aggregate(
         F.col("_rises"), F.array().cast(chain_t),
