@@ -98,3 +98,26 @@ def top_ads_per_province(spark: SparkSession, base: str, n: int = 2) -> DataFram
     """The two most-clicked ads per province (ties to the smaller ad id)."""
     counts = reports.count_by(ad_clicks(spark, base), ["province", "ad_id"], "clicks")
     return reports.top_per_group(counts, "province", "ad_id", "clicks", n)
+
+
+AD_CLICK_BLACKLIST_SQL = """
+SELECT user_id, ad_id, CAST(to_timestamp(ts - ts % 86400) AS DATE) AS day, COUNT(*) AS clicks,
+       MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM ad_clicks GROUP BY user_id, ad_id, ts - ts % 86400 HAVING COUNT(*) >= 20"""
+
+
+def ad_click_blacklist(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:
+    """Users who clicked one ad at least ``limit`` times within a UTC day (repeats counted).
+
+    These are the candidates for a click-fraud blacklist. One grouped pass with
+    partial aggregation, so a very active user or ad is reduced inside each task.
+    """
+    from pyspark.sql import functions as F
+
+    clicks = ad_clicks(spark, base)
+    day = F.col("ts") - F.pmod(F.col("ts"), F.lit(86400))
+    return (clicks.groupBy("user_id", "ad_id", day.alias("_d"))
+            .agg(F.count(F.lit(1)).alias("clicks"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .where(F.col("clicks") >= limit)
+            .select("user_id", "ad_id", F.to_date(F.timestamp_seconds("_d")).alias("day"), "clicks",
+                    "first_ts", "last_ts"))

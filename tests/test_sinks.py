@@ -58,3 +58,18 @@ def test_custom_writer_opens_and_closes_once_per_task(spark, scratch_dir):
         assert fh.read().count("closed") == 3
     got = spark.read.schema("sensor_id string, ts bigint, vc int").json(os.path.join(folder, "part-*.jsonl"))
     assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, ROWS))
+
+
+def test_ad_click_blacklist(spark, scratch_dir):
+    from eventide.plans import shop_jobs
+    from helpers import write_tables
+
+    day = 1748822400  # a UTC midnight
+    # Made-up clicks: user 7 clicks ad 1 twenty times in one day, ten more the next day; user 8 nineteen times.
+    rows = ([(7, 1, "northvale", "x", day + i) for i in range(20)]
+            + [(7, 1, "northvale", "x", day + 86400 + i) for i in range(10)]
+            + [(8, 1, "northvale", None, day + i) for i in range(19)])
+    base = write_tables(spark, scratch_dir, ad_clicks=rows)
+    got = [(r.user_id, r.ad_id, str(r.day), r.clicks, r.first_ts, r.last_ts)
+           for r in shop_jobs.ad_click_blacklist(spark, base).collect()]
+    assert got == [(7, 1, "2025-06-02", 20, day, day + 19)]
