@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, mixing
+from eventide.llm import decontamination, language, mixing, passages, simhash, token_records
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +28,35 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.contamination(documents(spark, folder), benchmark(spark, folder))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def _fold(parts: int) -> Column:
+    """A document's part, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each text, learned from the labelled documents of three parts in four."""
+    docs = documents(spark, folder)
+    model = language.train(docs.filter(~_fold(4).eqNullSafe(F.lit(2))))
+    rows = docs.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "text")
+    return language.identify(rows, model).drop("text")
+
+
+def token_output(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode all documents into record files in ascending id order, and describe what the files hold."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    index, files = token_records.tokenize_corpus(documents(spark, folder), tokenizer)
+    return token_records.record_digests(index, files)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(documents(spark, folder))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    left = passages.remove_repeated_passages(documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
