@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, language, mixing, passages, simhash, token_records
+from eventide.llm import byte_repeats, decontamination, hidden_markov, language, mixing, passages, simhash, token_records
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +60,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
     left = passages.remove_repeated_passages(documents(spark, folder))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier one has."""
+    left = byte_repeats.remove_repeated_bytes(documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each text under a hidden Markov model of the documents of six parts in seven."""
+    docs = documents(spark, folder)
+    scored = hidden_markov.score_corpus(docs, docs.filter(~_fold(7).eqNullSafe(F.lit(2))))
+    return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"),
+                         *[c for c in scored.columns if c != "doc_id"])
