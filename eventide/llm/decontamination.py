@@ -33,7 +33,7 @@ def _blocks(words: Column, length: int, step: int) -> Column:
         n = F.floor((F.size(hashes) - length) / step).cast("int")
         starts = F.when(n >= 0, F.sequence(F.lit(0), n))
         return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.struct(
-            (i * step + 1).alias("pos"), F.xxhash64(F.slice(hashes, i * step + 1, length)).alias("hash")))
+            (i * step + 1).alias("pos"), F.xxhash64(*[F.get(hashes, i * step + k) for k in range(length)]).alias("hash")))
 
     # Bound to a lambda variable, the word hashes are worked out once, not once a window.
     return F.get(F.transform(F.array(_hashes(words)), runs), F.lit(0))
@@ -136,14 +136,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, least
     found = contamination(docs, benchmark, window, least_share).filter("n_hit > 0")
     if remove == "documents":
         found = found.filter("contaminated")
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_doc", "_key"])
-    same = docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    found = found.select("doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"])
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_key"])
     if remove == "documents":
         return docs.join(found, same, "left_anti")
     word = BREAKS.replace("[", "[^", 1)
-    pieces = F.regexp_extract_all("text", F.lit(f"{word}+{BREAKS}*"), F.lit(0))
-    left = F.filter(pieces, lambda p, i: ~F.exists("_spans", lambda s: (i + 1 >= s["pos"]) & (i + 1 < s["pos"] + s["length"])))
-    cut = F.concat(F.regexp_extract("text", f"^{BREAKS}*", 0), F.array_join(left, ""))
+    text, spans = docs["text"], found["spans"]
+    pieces = F.regexp_extract_all(text, F.lit(f"{word}+{BREAKS}*"), F.lit(0))
+    left = F.filter(pieces, lambda p, i: ~F.exists(spans, lambda s: (i + 1 >= s["pos"]) & (i + 1 < s["pos"] + s["length"])))
+    cut = F.concat(F.regexp_extract(text, f"^{BREAKS}*", 0), F.array_join(left, ""))
     return docs.join(found, same, "left").select(
-        *[F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else docs[c]
-          for c in docs.columns])
+        *[F.when(spans.isNull(), text).otherwise(cut).alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_repeats, decontamination, hidden_markov, language, mixing, passages, simhash, token_records
+from eventide.llm import (byte_repeats, decontamination, fuzzy_lines, hidden_markov, language, mixing, passages, simhash, spot_signatures,
+                          token_records)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +75,14 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     scored = hidden_markov.score_corpus(docs, docs.filter(~_fold(7).eqNullSafe(F.lit(2))))
     return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"),
                          *[c for c in scored.columns if c != "doc_id"])
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each text, and how alike it is to an edited form and to the next document."""
+    return spot_signatures.compare_with_next(documents(spark, folder))
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that are similar to an earlier one."""
+    left = fuzzy_lines.remove_repeated_lines(documents(spark, folder))
+    return left.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -22,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 def letter_share(text: Column) -> Column:
     """A document's quality weight: the share of letters and spaces in its text, 0.01 at least."""
     kept = F.length(F.regexp_replace(text, r"[^\p{L}\s]+", ""))
-    return F.greatest(F.coalesce(kept / F.length(text), F.lit(0.0)), F.lit(0.01))
+    return F.greatest(F.coalesce(F.try_divide(kept, F.length(text)), F.lit(0.0)), F.lit(0.01))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: float = 3.0) -> DataFrame:
@@ -80,3 +80,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: fl
     drawn = F.col("_upto") - F.col("size") / 2 < left
     return joined.select("doc_id", "size", "source_size", "target",
                          (F.col("size") * (epochs + drawn.cast("long"))).cast("long").alias("taken"))
+
+
+def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: float = 3.0, seed: int = 17) -> DataFrame:
+    """``docs`` as the mix has them: each row as many times as it is taken, with its columns.
+
+    Documents without words take nothing from any budget and stay once.
+    """
+    taken = mix_sources(docs.select(F.struct("doc_id", "source", F.xxhash64("text")).alias("doc_id"), "text", "source"), weights, cap, seed)
+    times = taken.select("doc_id", F.when(F.col("size") == 0, 1).otherwise(F.try_divide("taken", "size")).cast("int").alias("_times"))
+    # Equal rows share their total, so one of them stands for all.
+    times = times.groupBy("doc_id").agg(F.sum("_times").alias("times"))
+    rows = docs.dropDuplicates(["doc_id", "source", "text"])
+    joined = rows.join(times, F.struct(rows["doc_id"], rows["source"], F.xxhash64(rows["text"])) == times["doc_id"]).filter("times > 0")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("copy")
+    return joined.select(F.struct(*[rows[c] for c in docs.columns]).alias("row"), copies).select("row.*")

@@ -166,6 +166,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``; columns stay."""
     groups = near_duplicates(docs, shingle, distance)
     first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("text_key").alias("_key")).withColumnRenamed("component_id", "_doc")
-    same = docs["doc_id"].eqNullSafe(first["_doc"]) & (F.xxhash64(docs["text"]) == first["_key"])
+        F.min("text_key").alias("text_key"))
+    same = docs["doc_id"].eqNullSafe(first["component_id"]) & (F.xxhash64(docs["text"]) == first["text_key"])
     return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"])
