@@ -136,14 +136,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, least
     found = contamination(docs, benchmark, window, least_share).filter("n_hit > 0")
     if remove == "documents":
         found = found.filter("contaminated")
-    found = found.select("doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"])
-    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_key"])
+    found = found.select("doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"]).alias("f")
+    rows = docs.alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_key"))
     if remove == "documents":
-        return docs.join(found, same, "left_anti")
+        return rows.join(found, same, "left_anti")
     word = BREAKS.replace("[", "[^", 1)
-    text, spans = docs["text"], found["spans"]
+    text, spans = F.col("d.text"), F.col("f.spans")
     pieces = F.regexp_extract_all(text, F.lit(f"{word}+{BREAKS}*"), F.lit(0))
     left = F.filter(pieces, lambda p, i: ~F.exists(spans, lambda s: (i + 1 >= s["pos"]) & (i + 1 < s["pos"] + s["length"])))
     cut = F.concat(F.regexp_extract(text, f"^{BREAKS}*", 0), F.array_join(left, ""))
-    return docs.join(found, same, "left").select(
-        *[F.when(spans.isNull(), text).otherwise(cut).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    return rows.join(found, same, "left").select(
+        *[F.when(spans.isNull(), text).otherwise(cut).alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])

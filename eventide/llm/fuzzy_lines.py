@@ -72,13 +72,14 @@ def remove_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Null texts stay null; blank lines stay and count; rows with equal id and
     text keep the same lines; other columns stay as they are.
     """
-    gone = repeated_lines(docs, least).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_gone")).select(
-        F.col("doc_id").alias("doc"), "text_key", "_gone")
+    gone = repeated_lines(docs, least).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lost")).select(
+        F.col("doc_id").alias("doc"), "text_key", "lost")
     kept = docs.drop("n_lines", "n_removed")
-    joined = kept.join(gone, kept["doc_id"].eqNullSafe(gone["doc"]) & (F.xxhash64(kept["text"]) == gone["text_key"]), "left")
-    lines = F.split(kept["text"], "\n")
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(gone["_gone"], i)), "\n")
-    return joined.select(*[F.when(gone["_gone"].isNull(), kept["text"]).otherwise(left).alias(c) if c == "text" else kept[c]
-                           for c in kept.columns],
+    joined = kept.alias("d").join(gone.alias("g"), F.col("d.doc_id").eqNullSafe(F.col("g.doc"))
+                                  & (F.xxhash64("d.text") == F.col("g.text_key")), "left")
+    text, lost = F.col("d.text"), F.col("g.lost")
+    lines = F.split(text, "\n")
+    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(lost, i)), "\n")
+    return joined.select(*[F.when(lost.isNull(), text).otherwise(left).alias(c) if c == "text" else F.col(f"d.`{c}`") for c in kept.columns],
                          F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-                         F.coalesce(F.size(gone["_gone"]), F.lit(0)).cast("long").alias("n_removed"))
+                         F.coalesce(F.size(lost), F.lit(0)).cast("long").alias("n_removed"))

@@ -91,7 +91,8 @@ def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), ca
     times = taken.select("doc_id", F.when(F.col("size") == 0, 1).otherwise(F.try_divide("taken", "size")).cast("int").alias("_times"))
     # Equal rows share their total, so one of them stands for all.
     times = times.groupBy("doc_id").agg(F.sum("_times").alias("times"))
-    rows = docs.dropDuplicates(["doc_id", "source", "text"])
-    joined = rows.join(times, F.struct(rows["doc_id"], rows["source"], F.xxhash64(rows["text"])) == times["doc_id"]).filter("times > 0")
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("copy")
-    return joined.select(F.struct(*[rows[c] for c in docs.columns]).alias("row"), copies).select("row.*")
+    rows = docs.dropDuplicates(["doc_id", "source", "text"]).alias("d")
+    same = F.struct("d.doc_id", "d.source", F.xxhash64("d.text")) == F.col("t.doc_id")
+    joined = rows.join(times.alias("t"), same).filter("t.times > 0")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "t.times")).alias("copy")
+    return joined.select(F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]).alias("row"), copies).select("row.*")

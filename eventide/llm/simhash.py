@@ -167,5 +167,5 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     groups = near_duplicates(docs, shingle, distance)
     first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
         F.min("text_key").alias("text_key"))
-    same = docs["doc_id"].eqNullSafe(first["component_id"]) & (F.xxhash64(docs["text"]) == first["text_key"])
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"])
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.component_id")) & (F.xxhash64("d.text") == F.col("f.text_key"))
+    return docs.alias("d").join(first.alias("f"), same, "left_semi").dropDuplicates(["doc_id"])

@@ -164,11 +164,16 @@ def test_mix_meets_its_targets(docs, empty, spark):
     many = spark.createDataFrame([(i, invented(i, i % 30), f"s{i % 7 * (i % 2)}") for i in range(600)], "doc_id long, text string, source string")
     got = mixing.mix_sources(many).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix_sources(many.repartition(5)).collect()))
-    for target in {r["target"] for r in got}:
-        mine = [r for r in got if r["target"] == target]
+    source = {r["doc_id"]: r["source"] for r in many.collect()}
+    targets = {source[r["doc_id"]]: r["target"] for r in got}
+    for name, target in targets.items():
+        mine = [r for r in got if source[r["doc_id"]] == name]
         assert abs(sum(r["taken"] for r in mine) - target) <= 30
         assert all(r["taken"] <= 3 * r["size"] for r in mine) and target <= 3 * mine[0]["source_size"] + 1e-6
-    assert math.isclose(sum({r["target"] for r in got}), sum(r["size"] for r in got))
+    assert math.isclose(sum(targets.values()), sum(r["size"] for r in got))
+    repeated = mixing.repeat_documents(many).filter("text <> ''").select(F.size(F.split("text", " "))).collect()
+    assert abs(sum(r[0] for r in repeated) - sum(r["taken"] for r in got)) <= 30 * len(targets)
+    assert mixing.repeat_documents(docs).columns == docs.columns
     assert mixing.mix_sources(docs).count() == len(rows()) and mixing.mix_sources(empty).count() == 0
 
 
