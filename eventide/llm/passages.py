@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -79,7 +80,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
 
     def cut(table: pa.Table, earlier: pa.Table) -> pa.Table:
         ids = _ids(table)
-        both = earlier.filter(pa.compute.is_valid(earlier["anchors"])), earlier.filter(pa.compute.is_valid(earlier["ids"]))
+        both = earlier.filter(pc.is_valid(earlier["anchors"])), earlier.filter(pc.is_valid(earlier["ids"]))
         units, document, start, value = _candidates(table, both[0].select(["anchors"]).rename_columns(["hashes"]), window, block)
         distinct, least, where = _first_ids(ids[document], value)
         known, first = repeats.flat(both[1], "hashes"), repeats.flat(both[1], "ids").view(np.int64)
