@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from eventide.functions.text import split_drop_trailing
 from eventide.operators.ordered import Scan, sequence_scan
 
-# Above this many control rows the rule lookup switches from a broadcast to a
-# distributed as-of scan. The broadcast form compares each data row with every
-# validity range, so the bound keeps that per-row work small as well.
-MAX_BROADCAST_RULES = 1_000
-
-
 def reconcile(left: DataFrame, right: DataFrame, key: str, arrival: str, tie: str,
               left_payload: list[str], right_payload: list[str]) -> DataFrame:
     """Match rows of two streams on ``key``, whichever side arrives first.
@@ -57,31 +51,28 @@ def latest_rule(data: DataFrame, rules: DataFrame, time: str, rule_order: list[s
                 value: str) -> DataFrame:
     """Attach to each data row the ``value`` of the last rule at or before its ``time``.
 
-    The control table is small: its validity ranges ``[from, to)`` are built with
-    a ``lead`` and broadcast to every task, after checking its size. Above the
-    bound the lookup runs as a chunked as-of scan over both tables instead.
+    For small control tables: validity ranges ``[from, to)`` are built with a
+    ``lead`` and broadcast to every task, which compares each row with all of
+    them. :func:`latest_rule_ordered` gives the same for control tables of any size.
     """
-    n_rules = rules.count()
-    if n_rules <= MAX_BROADCAST_RULES:
-        w = Window.orderBy(*rule_order)
-        ranges = rules.select(F.col(time).alias("_from"), F.lead(time).over(w).alias("_to"),
-                              F.col(value).alias("rule_value"))
-        cond = (data[time] >= ranges["_from"]) & (ranges["_to"].isNull() | (data[time] < ranges["_to"]))
-        return data.join(F.broadcast(ranges), cond, "left").drop("_from", "_to")
-    tagged_rules = rules.select(F.col(time).alias("_t"), F.lit(0).alias("_kind"),
-                                *[F.col(o).alias(f"_r{i}") for i, o in enumerate(rule_order)],
-                                F.struct(*[F.col(o) for o in rule_order], F.col(value).alias("v")).alias("_rule"))
-    ids = data.withColumn("_rowid", F.monotonically_increasing_id())
-    tagged_data = ids.select(F.col(time).alias("_t"), F.lit(1).alias("_kind"),
-                             *[F.lit(None).cast(t).alias(f"_r{i}") for i, (_, t) in
-                               enumerate(rules.select(*rule_order).dtypes)],
-                             F.lit(None).cast(tagged_rules.schema["_rule"].dataType).alias("_rule"),
-                             F.col("_rowid"))
-    merged = tagged_rules.withColumn("_rowid", F.lit(None).cast("bigint")).unionByName(tagged_data)
-    scanned = sequence_scan(merged, [], ["_t", "_kind", *[f"_r{i}" for i in range(len(rule_order))], "_rowid"],
-                            [Scan("_last", "max", F.col("_rule"))], position=None)
-    found = scanned.where(F.col("_kind") == 1).select("_rowid", F.col("_last.v").alias("rule_value"))
-    return ids.join(found, "_rowid").drop("_rowid")
+    w = Window.orderBy(*rule_order)
+    ranges = rules.select(F.col(time).alias("_from"), F.lead(time).over(w).alias("_to"),
+                          F.col(value).alias("rule_value"))
+    cond = (data[time] >= ranges["_from"]) & (ranges["_to"].isNull() | (data[time] < ranges["_to"]))
+    return data.join(F.broadcast(ranges), cond, "left").drop("_from", "_to")
+
+
+def latest_rule_ordered(data: DataFrame, rules: DataFrame, time: str, rule_order: list[str], tie: list[str],
+                        value: str) -> DataFrame:
+    """:func:`latest_rule` as one ordered scan over both tables; ``tie`` makes the order of data rows total."""
+    row, rule = F.struct(*data.columns), F.struct(*rule_order, F.col(value).alias("v"))
+    row_type, rule_type = data.select(row).schema[0].dataType, rules.select(rule).schema[0].dataType
+    merged = rules.select(F.col(time).alias("_t"), F.lit(0).alias("_kind"), F.struct(*rule_order).cast("string").alias("_tie"),
+                          F.lit(None).cast(row_type).alias("_row"), rule.alias("_rule")).unionByName(
+        data.select(F.col(time).alias("_t"), F.lit(1).alias("_kind"), F.struct(*tie).cast("string").alias("_tie"),
+                    row.alias("_row"), F.lit(None).cast(rule_type).alias("_rule")))
+    scanned = sequence_scan(merged, [], ["_t", "_kind", "_tie"], [Scan("_last", "max", F.col("_rule"))], position=None)
+    return scanned.where("_kind = 1").select("_row.*", F.col("_last.v").alias("rule_value"))
 
 
 def rule_branch(rule_value: Column) -> Column:

@@ -36,10 +36,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.session import require_checkpoint_dir, shuffle_partitions
+from eventide.session import require_checkpoint_dir
 
-# The carry table has one row per chunk and is broadcast; this bounds it.
-MAX_CHUNKS = 200_000
 # Session setting that fixes the chunk count (otherwise adaptive execution sizes it).
 CHUNKS_CONF = "eventide.scan.chunks"
 
@@ -82,11 +80,7 @@ def chunk_sequence(df: DataFrame, keys: list[str], order: list[str],
     forced = n_chunks or int(spark.conf.get(CHUNKS_CONF, "0") or 0)
     cols = [*keys, *order]
     if forced:
-        if forced > MAX_CHUNKS:
-            raise ValueError(f"{forced} chunks exceed the carry-table bound of {MAX_CHUNKS}")
         ranged = df.repartitionByRange(forced, *cols)
-    elif shuffle_partitions(spark) > MAX_CHUNKS:
-        ranged = df.repartitionByRange(MAX_CHUNKS, *cols)
     else:
         ranged = df.repartitionByRange(*cols)
     tagged = (ranged.sortWithinPartitions(*cols)

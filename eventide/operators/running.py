@@ -7,12 +7,10 @@ state, ``order`` is the arrival order and must end in a unique tie-breaker.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventide.operators.ordered import Scan, chunk_sequence, sequence_scan
+from eventide.operators.ordered import Scan, sequence_scan
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
@@ -134,59 +132,19 @@ def count_slide_sums(df: DataFrame, keys: list[str], order: list[str], value: st
                          (F.col("_s") - F.coalesce(F.col("_s0"), F.lit(0))).alias(f"{value}_sum"))
 
 
-def _top_n_batches(n: int, key_cols: list[str], value: str):
-    """Per-partition running top-``n`` over rows sorted by chunk, key and order."""
-
-    def run(batches):
-        last_key, top = None, []
-        for pdf in batches:
-            out = []
-            keys = list(zip(*[pdf[c] for c in ["_chunk", *key_cols]])) if len(pdf) else []
-            for k, v in zip(keys, pdf[value]):
-                if k != last_key:
-                    last_key, top = k, []
-                top.append(int(v))
-                top.sort(reverse=True)
-                del top[n:]
-                out.append(list(top))
-            yield pdf.assign(_ltop=pd.Series(out, dtype=object))
-
-    return run
-
-
 def running_top_n(df: DataFrame, keys: list[str], order: list[str], value: str, n: int = 3,
                   name: str = "top3") -> DataFrame:
     """After each row, the key's ``n`` largest values so far, descending, duplicates kept.
 
-    A top-n list is not a built-in window aggregate (a running ``collect_list``
-    would be quadratic), so each range chunk keeps an ``n``-item buffer in a
-    vectorised ``mapInPandas`` pass over its sorted rows. The lists of a hot key's
-    earlier chunks are merged into a carry (one row per chunk) and folded in
-    with array functions.
+    The largest is a running maximum. What it leaves over, the smaller of a row's
+    value and the largest before it, has the second largest as its maximum, and
+    so on: ``n`` scans over the same chunks, all of built-in aggregates.
     """
-    base = df.where(F.col(value).isNotNull())
-    chunks = chunk_sequence(base, keys, order)
-    schema = chunks.schema.add("_ltop", T.ArrayType(T.IntegerType()))
-    local = (chunks.sortWithinPartitions("_chunk", *keys, "_idx")
-             .mapInPandas(_top_n_batches(n, keys, value), schema).checkpoint(eager=False))
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    summary = local.groupBy("_chunk").agg(
-        F.min_by(key, F.col("_idx")).alias("_fk"),
-        F.max_by(F.struct(key.alias("k"), F.col("_ltop").alias("t")), F.col("_idx")).alias("_last"))
-    wc = Window.orderBy("_chunk")
-    summary = summary.withColumn("_cont", F.coalesce(F.col("_fk").eqNullSafe(F.lag("_last.k").over(wc)),
-                                                     F.lit(False)))
-    single = F.col("_cont") & F.col("_fk").eqNullSafe(F.col("_last.k"))
-    summary = summary.withColumn("_run", F.sum(F.when(single, 0).otherwise(1)).over(
-        wc.rowsBetween(Window.unboundedPreceding, 0)))
-    upto = Window.partitionBy("_run").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
-
-    def top(arr: Column) -> Column:
-        return F.slice(F.sort_array(arr, asc=False), 1, n)
-
-    summary = summary.withColumn("_acc", top(F.flatten(F.collect_list("_last.t").over(upto))))
-    carry = summary.select("_chunk", "_fk", "_cont", F.lag("_acc", 1).over(wc).alias("_carry"))
-    joined = local.join(F.broadcast(carry), "_chunk")
-    cont = key.eqNullSafe(F.col("_fk")) & F.col("_cont")
-    merged = F.when(cont, top(F.concat(F.col("_ltop"), F.col("_carry")))).otherwise(F.col("_ltop"))
-    return joined.withColumn(name, merged).select(*df.columns, name)
+    scanned = df.where(F.col(value).isNotNull()).withColumn("_left0", F.col(value))
+    for i in range(n):
+        left, before = F.col(f"_left{i}"), F.col(f"_before{i}")
+        scanned = sequence_scan(scanned, keys, order, [Scan(f"_before{i}", "max", left, inclusive=False)],
+                                position=None, keep_chunks=True)
+        scanned = scanned.withColumns({f"_top{i}": F.greatest(left, before),
+                                       f"_left{i + 1}": F.when(left.isNotNull() & before.isNotNull(), F.least(left, before))})
+    return scanned.select(*df.columns, F.array_compact(F.array(*[f"_top{i}" for i in range(n)])).alias(name))

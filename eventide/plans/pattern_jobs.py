@@ -2,8 +2,8 @@
 
 The sequence is ordered by ``(ts, arrived_at, seq)``. Step A is a reading of
 ``sensor_1`` and step B one of ``sensor_2`` (ids compared exactly). Patterns
-that can produce a quadratic number of matches (any pair, every stretch) are
-bounded by ``within_s`` seconds of event time.
+that can produce a quadratic number of matches (any pair, every stretch) come
+as ranges of partners, or written out if the caller bounds them in time.
 """
 
 from __future__ import annotations
@@ -253,49 +253,76 @@ def seq_group(spark: SparkSession, base: str) -> DataFrame:
     return x.join(y, "_k").select("a1_seq", "b1_seq", "a2_seq", "b2_seq")
 
 
-def seq_one_or_more(spark: SparkSession, base: str, within_s: float = 5.0) -> DataFrame:
+def seq_one_or_more(spark: SparkSession, base: str, within_s: float) -> DataFrame:
     """Every stretch of one or more successive sensor_1 readings spanning under ``within_s``."""
     r = seqs.stretches_within(sensor_readings(spark, base), NO_KEY, ORDER, is_a(), ["seq"], "ts", within_s, 1)
     return r.select(F.transform("_run", lambda e: e["seq"]).alias("seqs"))
 
 
-def seq_times_or_more(spark: SparkSession, base: str, within_s: float = 5.0) -> DataFrame:
+def seq_times_or_more(spark: SparkSession, base: str, within_s: float) -> DataFrame:
     """Every stretch of two or more successive sensor_1 readings spanning under ``within_s``."""
     r = seqs.stretches_within(sensor_readings(spark, base), NO_KEY, ORDER, is_a(), ["seq"], "ts", within_s, 2)
     return r.select(F.transform("_run", lambda e: e["seq"]).alias("seqs"))
 
 
-def seq_combinations(spark: SparkSession, base: str, within_s: float = 5.0) -> DataFrame:
+def seq_combinations(spark: SparkSession, base: str, within_s: float) -> DataFrame:
     """Any two sensor_1 readings in order (skipping allowed), less than ``within_s`` apart."""
     p = seqs.pairs_within(sensor_readings(spark, base), NO_KEY, ORDER, is_a(), is_a(), "ts", within_s,
                           ["seq"], ["seq"])
     return p.select(F.col("_a.seq").alias("first_seq"), F.col("_b.seq").alias("second_seq"))
 
 
-def seq_followed_by_any(spark: SparkSession, base: str, within_s: float = 5.0) -> DataFrame:
+def seq_followed_by_any(spark: SparkSession, base: str, within_s: float) -> DataFrame:
     """Each sensor_1 reading with every later sensor_2 reading less than ``within_s`` later."""
     p = seqs.pairs_within(sensor_readings(spark, base), NO_KEY, ORDER, is_a(), is_b(), "ts", within_s,
                           ["seq"], ["seq"])
     return p.select(F.col("_a.seq").alias("a_seq"), F.col("_b.seq").alias("b_seq"))
 
 
-SEQ_COMBINATIONS_SQL = """
-WITH a AS (SELECT seq, ts, arrived_at FROM sensor_readings WHERE sensor_id = 'sensor_1')
-SELECT x.seq AS first_seq, y.seq AS second_seq FROM a x JOIN a y
-  ON (y.ts, y.arrived_at, y.seq) > (x.ts, x.arrived_at, x.seq) AND y.ts - x.ts < 5"""
+# --- complete results as ranges ---------------------------------------------
+#
+# Every stretch, or every pair, is quadratic in the number of readings. One row
+# for each reading that opens a match says the same: all its partners follow
+# each other in the sequence, so the first and the last of them are enough.
 
-SEQ_FOLLOWED_BY_ANY_SQL = """
-WITH a AS (SELECT seq, ts, arrived_at FROM sensor_readings WHERE sensor_id = 'sensor_1'),
-b AS (SELECT seq, ts, arrived_at FROM sensor_readings WHERE sensor_id = 'sensor_2')
-SELECT a.seq AS a_seq, b.seq AS b_seq FROM a JOIN b
-  ON (b.ts, b.arrived_at, b.seq) > (a.ts, a.arrived_at, a.seq) AND b.ts - a.ts < 5"""
+_RANGES_CTE = """
+WITH a AS (SELECT seq, row_number() OVER (ORDER BY ts, arrived_at, seq) AS pos, count(*) OVER () AS n
+           FROM sensor_readings WHERE sensor_id = 'sensor_1')"""
+STRETCH_RANGES_SQL = _RANGES_CTE + " SELECT seq, pos, pos AS from_pos, n AS to_pos FROM a"
+LATER_RANGES_SQL = _RANGES_CTE + " SELECT seq, pos, pos + 1 AS from_pos, n AS to_pos FROM a WHERE pos < n"
 
-_STRETCH_CTE = _A_CTE + """,
-l AS (SELECT p, MAX(p) OVER (ORDER BY ts RANGE BETWEEN CURRENT ROW AND 4 FOLLOWING) AS last FROM a),
-arr AS (SELECT list(seq ORDER BY p) AS s FROM a)"""
 
-SEQ_ONE_OR_MORE_SQL = _STRETCH_CTE + """
-SELECT list_slice(s, p, e) AS seqs FROM (SELECT l.p, unnest(range(l.p, l.last + 1)) AS e, arr.s FROM l, arr)"""
+def _ranges(spark: SparkSession, base: str, first: int) -> DataFrame:
+    rows = sensor_readings(spark, base).where(is_a()).select(*ORDER)
+    numbered = sequence_scan(rows, NO_KEY, ORDER, [], position="pos")
+    found = numbered.select("seq", "pos", (F.col("pos") + first).alias("from_pos"), F.lit(rows.count()).cast("long").alias("to_pos"))
+    return found.where("from_pos <= to_pos")
 
-SEQ_TIMES_OR_MORE_SQL = _STRETCH_CTE + """
-SELECT list_slice(s, p, e) AS seqs FROM (SELECT l.p, unnest(range(l.p + 1, l.last + 1)) AS e, arr.s FROM l, arr)"""
+
+def stretch_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Every stretch of successive sensor_1 readings: those that open at ``pos`` close anywhere in ``from_pos .. to_pos``."""
+    return _ranges(spark, base, 0)
+
+
+def longer_stretch_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Every stretch of two or more successive sensor_1 readings, as :func:`stretch_ranges` has them."""
+    return _ranges(spark, base, 1)
+
+
+def pair_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Any two sensor_1 readings in order: that at ``pos`` pairs with each in ``from_pos .. to_pos``."""
+    return _ranges(spark, base, 1)
+
+
+FOLLOWER_RANGES_SQL = """
+WITH m AS (SELECT seq, sensor_id, count(*) FILTER (sensor_id = 'sensor_2') OVER (ORDER BY ts, arrived_at, seq) AS seen,
+                  count(*) FILTER (sensor_id = 'sensor_2') OVER () AS n FROM sensor_readings)
+SELECT seq, seen + 1 AS from_pos, n AS to_pos FROM m WHERE sensor_id = 'sensor_1' AND seen < n"""
+
+
+def follower_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Each sensor_1 reading with every later sensor_2 reading, given by their positions among sensor_2's."""
+    rows = sensor_readings(spark, base).where(is_a() | is_b()).select(*ORDER, is_b().alias("b"))
+    seen = sequence_scan(rows, NO_KEY, ORDER, [Scan("seen", "count", F.when(F.col("b"), 1))], position=None)
+    last = F.lit(rows.where("b").count()).cast("long")
+    return seen.where(~F.col("b") & (F.col("seen") < last)).select("seq", (F.col("seen") + 1).alias("from_pos"), last.alias("to_pos"))

@@ -604,14 +604,13 @@ def catalog_table_query(spark: SparkSession, base: str, catalog: str = "spark_ca
     import uuid
 
     database = database or f"sensors_{uuid.uuid4().hex[:12]}"
-    spark.catalog.setCurrentCatalog(catalog)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    sensor_readings(spark, base).write.saveAsTable(f"{database}.{table}")
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        return spark.table(table).select(*READING_COLS)
-    finally:
-        spark.catalog.setCurrentDatabase("default")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog}.{database}")
+    sensor_readings(spark, base).write.saveAsTable(f"{catalog}.{database}.{table}")
+    # A session of its own has no view that could stand in for the table.
+    reader = spark.newSession()
+    reader.catalog.setCurrentCatalog(catalog)
+    reader.catalog.setCurrentDatabase(database)
+    return reader.table(table).select(*READING_COLS)
 
 
 # --- user functions --------------------------------------------------------
@@ -635,28 +634,23 @@ UDAF_AVG_SQL = """
 SELECT sensor_id, AVG(vc::DOUBLE) AS avg_vc FROM sensor_readings WHERE vc IS NOT NULL GROUP BY sensor_id"""
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def level_accumulate(levels: pd.Series) -> list:
-    """Accumulator of the mean aggregate: ``[sum, count]`` of the non-null levels."""
-    present = levels.dropna()
-    return [int(present.sum()), int(present.count())]
+@F.pandas_udf(T.DoubleType())
+def mean_of_parts(totals: pd.Series, counts: pd.Series) -> float:
+    """The mean of values of which parts are known by total and count (a user aggregate function)."""
+    return float(totals.sum() / counts.sum())
 
 
-def udaf_avg(spark: SparkSession, base: str, name: str = "level_acc", salt_buckets: int = 64) -> DataFrame:
+def udaf_avg(spark: SparkSession, base: str, name: str = "level_mean") -> DataFrame:
     """Mean level per sensor through a user aggregate registered by name.
 
-    The aggregate accumulates ``[sum, count]``. A grouped pandas aggregate sees
-    a whole group at once, so it runs per (sensor, salt bucket); the small
-    accumulators are then merged and finished (sum / count) with built-ins. A
-    hot sensor is thereby split over ``salt_buckets`` groups.
+    A grouped pandas aggregate sees a whole group at once, so built-ins first
+    reduce each sensor's readings to a total and a count for every task that
+    reads some; a group then has a row for each such task, however hot a sensor is.
     """
-    spark.udf.register(name, level_accumulate)
-    sensor_readings(spark, base).createOrReplaceTempView("_udaf_readings")
-    return spark.sql(f"""
-        SELECT sensor_id, CAST(SUM(acc[0]) AS DOUBLE) / SUM(acc[1]) AS avg_vc
-        FROM (SELECT sensor_id, {name}(vc) AS acc FROM _udaf_readings
-              GROUP BY sensor_id, pmod(xxhash64(seq), {salt_buckets}))
-        GROUP BY sensor_id HAVING SUM(acc[1]) > 0""")
+    spark.udf.register(name, mean_of_parts)
+    readings = sensor_readings(spark, base).where("vc IS NOT NULL").withColumn("task", F.spark_partition_id())
+    parts = readings.groupBy("sensor_id", "task").agg(F.sum("vc").alias("total"), F.count("vc").alias("n"))
+    return spark.sql(f"SELECT sensor_id, {name}(total, n) AS avg_vc FROM {{parts}} GROUP BY sensor_id", parts=parts)
 
 
 # --- partitioning ----------------------------------------------------------

@@ -53,13 +53,15 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
 
 
 def run_available(stream: DataFrame, sink_path: str, checkpoint: str, output_mode: str = "append",
-                  fmt: str = "parquet", timeout_s: float = 600) -> None:
+                  fmt: str = "parquet", timeout_s: float | None = None) -> None:
     """Process all currently available input of ``stream`` into ``sink_path``, then stop.
 
     Append-mode results go straight to files; update-mode results (running
     aggregates) are written per micro-batch under ``batch=<id>``. A replayed
     batch whose output was already committed is skipped, so it is neither
-    duplicated nor rewritten.
+    duplicated nor rewritten. If ``timeout_s`` passes first, the query stops and
+    a ``TimeoutError`` says that its output is incomplete; the checkpoint keeps
+    its place.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if output_mode == "append":
@@ -74,12 +76,14 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint: str, output_mod
 
         query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
     try:
-        query.awaitTermination(timeout_s)
+        ended = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() is None
     finally:
         if query.isActive:
             query.stop()
     if query.exception():
         raise query.exception()
+    if not ended:
+        raise TimeoutError(f"the stream did not end within {timeout_s} s; what it wrote is incomplete")
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:

@@ -64,10 +64,41 @@ def test_distinct_estimate_within_bound(spark, data_dir):
     assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_rule_lookup_scan_path_equals_broadcast_path(spark, small_dir, monkeypatch):
+def test_ordered_rule_lookup_equals_broadcast(spark, small_dir):
     from eventide.operators import joins
+    from eventide.sources.tables import rule_changes, sensor_readings
 
-    broadcast = sorted(tuple(r) for r in S.apply_latest_rule(spark, small_dir).collect())
-    monkeypatch.setattr(joins, "MAX_BROADCAST_RULES", 0)
-    scanned = sorted(tuple(r) for r in S.apply_latest_rule(spark, small_dir).collect())
-    assert broadcast == scanned
+    data, rules = sensor_readings(spark, small_dir), rule_changes(spark, small_dir)
+    small = joins.latest_rule(data, rules, "arrived_at", ["arrived_at", "seq"], "value")
+    ordered = joins.latest_rule_ordered(data, rules, "arrived_at", ["arrived_at", "seq"], ["seq"], "value")
+    assert sorted(map(tuple, small.select("seq", "rule_value").collect())) == sorted(map(tuple, ordered.select("seq", "rule_value").collect()))
+
+
+def test_table_is_read_though_a_view_has_its_name(spark, small_dir, odd_dir):
+    S.sql_view(spark, odd_dir).count()
+    assert S.catalog_table_query(spark, small_dir).count() == S.sensor_readings(spark, small_dir).count()
+
+
+def test_user_mean_in_sql(spark, small_dir):
+    S.udaf_avg(spark, small_dir)
+    assert spark.sql("SELECT level_mean(t, n) FROM VALUES (10L, 2L), (5L, 1L) AS v(t, n)").first()[0] == 5.0
+
+
+def test_stopped_stream_raises(spark, small_dir, scratch_dir):
+    import pytest
+
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming.runner import run_available, table_stream
+
+    stream = table_stream(spark, small_dir, "sensor_readings", SCHEMAS["sensor_readings"])
+    with pytest.raises(TimeoutError):
+        run_available(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", timeout_s=0.001)
+
+
+def test_matches_far_apart_are_found(spark, scratch_dir):
+    from eventide.plans import pattern_jobs
+    from helpers import readings
+
+    base = readings(spark, scratch_dir, [("sensor_1", 1, 1), ("sensor_2", 50, 1), ("sensor_1", 900, 1), ("sensor_2", 5000, 1)])
+    assert sorted(map(tuple, pattern_jobs.follower_ranges(spark, base).collect())) == [(1, 1, 2), (3, 2, 2)]
+    assert sorted(map(tuple, pattern_jobs.pair_ranges(spark, base).collect())) == [(1, 1, 2, 2)]
