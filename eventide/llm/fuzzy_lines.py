@@ -1,10 +1,12 @@
 """Fuzzy line deduplication: MinHash over character shingles, banding, exact Jaccard, union-find.
 
 A line's shingles are the ``SHINGLE`` characters from each word's start on.
-Lines that agree in any band of MinHash values meet, each is compared exactly
-with one line of its bucket (another one in every band, so that no pairs of a
-large bucket are made), and of each component of similar lines the first in
-``(doc_id, line)`` order stays. Built-in Spark expressions only.
+Lines that agree in any band of MinHash values meet in a bucket. Small buckets
+compare all their lines. In a crowded one, each line is compared with one line
+of the bucket and meets the others again in finer buckets, of lines that agree
+in a second band too. Similarity is always checked exactly, and of each
+component of similar lines the first in ``(doc_id, line)`` order stays.
+Built-in Spark expressions only.
 """
 
 from __future__ import annotations
@@ -19,21 +21,20 @@ from eventide.llm.components import connected_components
 from eventide.llm.storage import stored
 
 SHINGLE = 9
-# At a similarity of 0.8, lines agree in none of 8 bands of 2 values once in 3,500 times.
+# At a similarity of 0.8, lines agree in none of 8 bands of 2 values once in 3,500 times, and in fewer than 2 bands once in 230 times.
 BANDS, ROWS = 8, 2
-MASKS = [m >> 1 for m in struct.unpack(f"<{BANDS * ROWS}Q", random.Random(11).randbytes(8 * BANDS * ROWS))]
+MASKS = struct.unpack(f"<{BANDS * ROWS}i", random.Random(11).randbytes(4 * BANDS * ROWS))
+# Buckets of more lines than this are crowded.
+CROWD = 8
 
 
-def shingles(line: Column) -> Column:
-    """The set of shingle hashes of a line, in lower case."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+def _shingles(line: Column) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S+"), F.lit(1))
 
 
-def _bands(hashes: Column) -> Column:
-    def least(mask: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask))))
-    return F.array(*[F.xxhash64(F.lit(b), *[least(m) for m in MASKS[b * ROWS:(b + 1) * ROWS]]) for b in range(BANDS)])
+def shingles(line: Column) -> Column:
+    """The set of shingle hashes of a line, in lower case."""
+    return F.array_distinct(F.transform(_shingles(line), lambda s: F.xxhash64(s)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -41,26 +42,47 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.filter(F.trim("content") != "").withColumn("key", F.xxhash64("content"))
 
 
+def signatures(lines: DataFrame) -> DataFrame:
+    """``key, bands`` of every distinct line that has a word: one hash for each band of MinHash values."""
+    hashes = lines.select("key", F.explode(_shingles(F.col("content"))).alias("shingle")).select("key", F.hash("shingle").alias("h"))
+    least = hashes.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(MASKS)])
+    return least.select("key", F.array(*[F.xxhash64(F.lit(b), *[f"m{i}" for i in range(b * ROWS, (b + 1) * ROWS)])
+                                         for b in range(BANDS)]).alias("bands"))
+
+
+def _meet(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b)`` to compare among ``members(bucket, key)``, and the members of crowded buckets."""
+    # Every bucket orders its lines differently.
+    place = F.struct(F.xxhash64("key", "bucket").alias("at"), F.col("key").alias("key"))
+    sizes = members.groupBy("bucket").agg(F.min(place)["key"].alias("other"), F.count("key").alias("n")).filter("n > 1")
+    met = stored(members.join(sizes, "bucket"), "line-buckets")
+    few, crowded = met.filter(F.col("n") <= CROWD), met.filter(F.col("n") > CROWD)
+    within = few.select("bucket", F.col("key").alias("a")).join(few.select("bucket", F.col("key").alias("b")), "bucket").filter("a < b")
+    first = crowded.filter("key <> other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
+    return within.select("a", "b").union(first), crowded.select("bucket", "key")
+
+
+def candidates(bands: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of lines to compare, from ``signatures``."""
+    pairs, crowded = _meet(bands.select("key", F.explode("bands").alias("bucket")))
+    second = crowded.join(bands, "key").select("key", "bucket", F.explode("bands").alias("second")).filter("bucket <> second")
+    finer, _ = _meet(second.select("key", F.xxhash64("bucket", "second").alias("bucket")))
+    return pairs.union(finer).distinct()
+
+
 def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, text_key, line`` of every line that is similar to an earlier one; blank lines never are."""
-    # The bound variable keeps Spark from working the shingles out once for each value.
-    signature = F.get(F.transform(F.array(shingles(F.col("content"))), _bands), F.lit(0))
-    lines = stored(_lines(docs).select("doc_id", "text_key", "line", "key", signature.alias("bands")), "lines")
-    distinct = lines.groupBy("key").agg(F.first("bands").alias("bands"))
-    met = distinct.select("key", F.posexplode("bands").alias("band", "bucket"))
-    # Every band orders its lines differently.
-    place = F.struct(F.xxhash64("key", "band").alias("at"), F.col("key").alias("key"))
-    middle = met.groupBy("bucket").agg(F.min(place)["key"].alias("other"), F.count("key").alias("n")).filter("n > 1")
-    pairs = stored(met.join(middle, "bucket").filter("key <> other").select("key", "other").distinct(), "line-pairs")
-    wanted = pairs.select("key").union(pairs.select("other")).distinct()
+    pairs = stored(candidates(stored(signatures(_lines(docs)), "line-signatures")), "line-pairs")
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     texts = stored(_lines(docs).select("key", "content").join(wanted, "key", "left_semi").dropDuplicates(["key"]).select(
         "key", shingles(F.col("content")).alias("found")), "line-shingles")
-    both = pairs.join(texts.withColumnRenamed("found", "a"), "key").join(texts.select(F.col("key").alias("other"), F.col("found").alias("b")), "other")
-    shared = F.size(F.array_intersect("a", "b"))
-    links = both.filter(shared >= least * (F.size("a") + F.size("b") - shared)).select(F.col("key").alias("a"), F.col("other").alias("b"))
+    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("found").alias("x")), "a").join(
+        texts.select(F.col("key").alias("b"), F.col("found").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    links = both.filter(shared >= least * (F.size("x") + F.size("y") - shared)).select("a", "b")
     roots = connected_components(links)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "line")
-    grouped = lines.join(roots.withColumnRenamed("node", "key"), "key", "left").select(
+    grouped = _lines(docs).join(roots.withColumnRenamed("node", "key"), "key", "left").select(
         place.alias("place"), F.coalesce("root", "key").alias("root"))
     first = grouped.groupBy("root").agg(F.min("place").alias("first"), F.count("place").alias("n")).filter("n > 1")
     return grouped.join(first, "root").filter("place <> first").select("place.doc_id", "place.text_key", "place.line")

@@ -256,5 +256,27 @@ def test_similar_lines(spark, empty):
     assert fuzzy_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_similar_lines_meet_in_crowded_buckets(spark):
+    """Lines of 30 families, all made up, that share a bucket because they start alike."""
+    rng = random.Random(5)
+    opening = invented(20, 60).split()
+    families = [opening + invented(100 + f, 40).split() for f in range(30)]
+    lines = [" ".join(w if i != rng.randrange(40, 100) else "changed" for i, w in enumerate(family)) + f" {n}"
+             for family in families for n in range(6)]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(lines)], "doc_id long, text string")
+
+    def found(text):
+        return {text[m.start():m.start() + 9] for m in re.finditer(r"(?<!\S)\S", text)}
+
+    sets, group = [found(text) for text in lines], list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    gone = {r["doc_id"] for r in fuzzy_lines.repeated_lines(table).collect()}
+    assert 1 < len(set(group)) < len(lines) and gone == {i for i, g in enumerate(group) if g != i}
+
+
 def test_checksums_are_masked():
     assert token_records.masked(b"abc") != zlib.crc32(b"abc")
