@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators import joins
 from eventide.operators.ordered import Scan, sequence_scan
+from eventide.session import scratch_path
+from eventide.sinks.writers import write_outputs
 from eventide.sources.tables import login_events, order_events, receipts
 
 EVENT_ORDER = ["event_time", "arrived_at", "seq"]
@@ -174,3 +176,91 @@ def hourly_order_funnel(spark: SparkSession, base: str, limit_s: int = 900) -> D
                  F.count(F.when(et == "cancel", 1)).alias("cancelled"),
                  F.count(F.when(in_time, 1)).alias("paid_in_time"))
             .select(F.timestamp_seconds("_h").alias("hour"), "created", "pay_events", "cancelled", "paid_in_time"))
+
+
+ORDER_PAYMENT_ROUTED_SQL = """
+WITH e AS (SELECT *, lead(event_type) OVER w AS nt, lead(event_time) OVER w AS nts, lead(seq) OVER w AS nseq, lead(tx_id) OVER w AS ntx
+           FROM order_events WINDOW w AS (PARTITION BY order_id ORDER BY event_time, arrived_at, seq))
+SELECT 'paid' AS output, order_id, seq AS create_seq, event_time AS create_time, nseq AS pay_seq, nts AS pay_time, ntx AS tx_id,
+       CAST(NULL AS BIGINT) AS timeout_time
+FROM e WHERE event_type = 'create' AND nts - event_time < 900 AND nt = 'pay'
+UNION ALL
+SELECT 'timeout', order_id, seq, event_time, NULL, NULL, NULL, event_time + 900
+FROM e WHERE event_type = 'create' AND (nts IS NULL OR nts - event_time >= 900)"""
+
+
+def order_payment_routed(spark: SparkSession, base: str, limit_s: int = 900) -> DataFrame:
+    """Paid orders with their payment and timed-out orders with their deadline, each written to its own folder.
+
+    The rule is that of ``order_payment_outputs``; ``output`` tells the two apart.
+    """
+    ev = order_events(spark, base).select("order_id", "event_type", "tx_id", *EVENT_ORDER)
+    nxt = F.struct("event_type", "event_time", "seq", "tx_id")
+    creates = sequence_scan(ev, ["order_id"], EVENT_ORDER, [Scan("_n", "next", nxt)], position=None).where("event_type = 'create'")
+    in_time = F.col("_n").isNotNull() & (F.col("_n.event_time") - F.col("event_time") < limit_s)
+    status = F.when(~in_time, "timeout").when(F.col("_n.event_type") == "pay", "paid")
+    judged = creates.select(status.alias("output"), "order_id", F.col("seq").alias("create_seq"), F.col("event_time").alias("create_time"), "_n")
+    paid = F.col("output") == "paid"
+    rows = judged.where("output is not null").select(
+        "output", "order_id", "create_seq", "create_time", F.when(paid, F.col("_n.seq")).alias("pay_seq"),
+        F.when(paid, F.col("_n.event_time")).alias("pay_time"), F.when(paid, F.col("_n.tx_id")).alias("tx_id"),
+        F.when(~paid, F.col("create_time") + limit_s).alias("timeout_time"))
+    written = write_outputs({name: rows.where(F.col("output") == name) for name in ("paid", "timeout")}, scratch_path(spark, "order-payments"))
+    return written["paid"].unionByName(written["timeout"])
+
+
+PAYMENT_EXCEPTIONS_SQL = """
+WITH p AS (SELECT DISTINCT order_id, nullif(tx_id, '') AS tx_id FROM order_events WHERE lower(event_type) = 'pay'),
+r AS (SELECT nullif(tx_id, '') AS tx_id, COUNT(*) AS n FROM receipts GROUP BY 1)
+SELECT 'no_id' AS issue, order_id, tx_id, 0 AS receipts FROM p WHERE tx_id IS NULL
+UNION ALL
+SELECT CASE WHEN n IS NULL THEN 'no_receipt' ELSE 'repeated_receipt' END, order_id, p.tx_id, coalesce(n, 0)
+FROM p LEFT JOIN r ON p.tx_id = r.tx_id WHERE p.tx_id IS NOT NULL AND (n IS NULL OR n > 1)
+UNION ALL
+SELECT 'no_payment', NULL, tx_id, n FROM r WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.tx_id = r.tx_id)"""
+
+
+def payment_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """Payments and receipts that do not pair up one to one, for settlement.
+
+    Issues are ``no_id``, ``no_receipt``, ``repeated_receipt`` and
+    ``no_payment``. Receipts are counted per payment id before the join, and
+    payments without an id, which pair with nothing, stay out of it.
+    """
+    tx = F.nullif(F.col("tx_id"), F.lit("")).alias("tx_id")
+    payments = order_events(spark, base).where(F.lower("event_type") == "pay").select("order_id", tx).distinct()
+    counts = receipts(spark, base).groupBy(tx).agg(F.count("*").alias("receipts"))
+    no_id = payments.where("tx_id is null").select(F.lit("no_id").alias("issue"), "order_id", "tx_id", F.lit(0).cast("bigint").alias("receipts"))
+    both = payments.where("tx_id is not null").withColumn("_paid", F.lit(True)).join(counts, "tx_id", "full")
+    issue = (F.when(F.col("_paid").isNull(), "no_payment").when(F.col("receipts").isNull(), "no_receipt")
+             .when(F.col("receipts") > 1, "repeated_receipt"))
+    rest = both.select(issue.alias("issue"), "order_id", "tx_id", F.coalesce("receipts", F.lit(0)).alias("receipts"))
+    return no_id.unionByName(rest.where("issue is not null"))
+
+
+LOGIN_TAKEOVERS_SQL = """
+WITH e AS (SELECT *, COUNT(*) FILTER (WHERE event_type IS DISTINCT FROM 'fail') OVER (
+             PARTITION BY user_id ORDER BY event_time, arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+           FROM login_events)
+SELECT s.user_id, s.seq AS success_seq, s.event_time AS success_time, s.ip, COUNT(*) AS n_fails, MIN(f.event_time) AS first_fail_time
+FROM e s JOIN e f ON s.user_id = f.user_id AND s.run = f.run
+WHERE s.event_type = 'success' AND f.event_type = 'fail' AND f.event_time >= s.event_time - 60
+GROUP BY ALL HAVING COUNT(*) >= 3"""
+
+
+def login_takeovers(spark: SparkSession, base: str, least: int = 3, within_s: int = 60) -> DataFrame:
+    """Successful logins directly after ``least`` or more failures within ``within_s`` seconds: signs of a guessed password.
+
+    Failures of one unbroken run, and the event that ends it, have equally many
+    other events of the user before them. Each run ends once, so the join on
+    that number gives at most one row a failure.
+    """
+    ev = login_events(spark, base).select("user_id", "ip", "event_type", *EVENT_ORDER)
+    failed = F.coalesce(F.col("event_type") == "fail", F.lit(False))
+    runs = sequence_scan(ev, ["user_id"], EVENT_ORDER, [Scan("_others", "sum", F.when(failed, 0).otherwise(1))], position=None)
+    fails = runs.where(failed).select("user_id", F.col("_others").alias("_run"), F.col("event_time").alias("_at"))
+    won = runs.where("event_type = 'success'").select(
+        "user_id", (F.col("_others") - 1).alias("_run"), F.col("seq").alias("success_seq"), F.col("event_time").alias("success_time"), "ip")
+    counted = won.join(fails, ["user_id", "_run"]).where(F.col("_at") >= F.col("success_time") - within_s)
+    return counted.groupBy("user_id", "success_seq", "success_time", "ip").agg(
+        F.count("*").alias("n_fails"), F.min("_at").alias("first_fail_time")).where(F.col("n_fails") >= least)

@@ -10,6 +10,8 @@ Arrival order is ``(arrived_at, seq)``; event-time order is
 
 from __future__ import annotations
 
+import string
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pyspark.sql import types as T
 
 from eventide.functions.time import from_epoch_seconds
 from eventide.operators import alerts, joins, lateness, running, windows
+from eventide.session import scratch_path
+from eventide.sinks.writers import write_outputs
 from eventide.sources.tables import rule_changes, sensor_readings
 
 ARRIVAL = ["arrived_at", "seq"]
@@ -747,3 +751,71 @@ def sensor_error_report(spark: SparkSession, base: str, error_code: int = -1, fa
         F.count(F.when(vc == error_code, 1)).alias("error_code"),
         F.count(F.when(vc == fault_code, 1)).alias("fault_code"),
         F.count(F.when(vc.isNotNull() & (vc != error_code) & (vc != fault_code), 1)).alias("usable"))
+
+
+# --- clean table and jobs with two outputs ---------------------------------
+
+CLEAN_SENSOR_READINGS_SQL = """
+WITH r AS (SELECT seq, translate(trim(sensor_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS sensor_id,
+                  ts, vc, arrived_at, vc IS NULL OR vc IN (-1, 9999) AS faulty FROM sensor_readings)
+SELECT seq, sensor_id, ts, vc, CASE WHEN faulty THEN 'faulty'
+       WHEN row_number() OVER (PARTITION BY faulty, sensor_id, ts, vc ORDER BY arrived_at, seq) = 1 THEN 'clean' ELSE 'resent' END AS status
+FROM r"""
+
+
+def clean_sensor_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Give each reading one spelling of its sensor and a status, and write clean and faulty readings to tables of their own.
+
+    Levels that are missing or an error code are ``faulty`` and go to the
+    quarantine as received. Of equal readings the first to arrive is ``clean``
+    and the others are ``resent``. First arrivals are a grouped minimum, so a
+    reading sent very many times is reduced inside each task.
+    """
+    raw = sensor_readings(spark, base)
+    name = F.translate(F.trim("sensor_id"), string.ascii_uppercase, string.ascii_lowercase).alias("sensor_id")
+    faulty = F.col("vc").isNull() | F.col("vc").isin(-1, 9999)
+    named = raw.select("seq", name, "ts", "vc", "arrived_at")
+    first = named.where(~faulty).groupBy("sensor_id", "ts", "vc").agg(F.min(F.struct("arrived_at", "seq"))["seq"].alias("seq")).select(
+        "seq", F.lit("clean").alias("_first"))
+    status = F.when(faulty, "faulty").otherwise(F.coalesce("_first", F.lit("resent")))
+    rows = named.join(first, "seq", "left").select("seq", "sensor_id", "ts", "vc", status.alias("status"))
+    path = scratch_path(spark, "clean-readings")
+    done = write_outputs({"all": rows, "quarantine": raw.where(faulty)}, path)["all"]
+    write_outputs({"clean": done.where("status = 'clean'").drop("status")}, path)
+    return done
+
+
+def sustained_rise_routed(spark: SparkSession, base: str) -> DataFrame:
+    """Every reading (``main``) and the rise alerts with the reading that armed each (``alert``), each written to its own folder."""
+    readings, fired = sustained_rise_outputs(spark, base)
+    armed = readings.join(fired.select(F.col("armed_seq").alias("seq"), "fire_at"), "seq")
+    main = readings.select(F.lit("main").alias("output"), *READING_COLS, F.lit(None).cast("timestamp").alias("fire_at"))
+    written = write_outputs({"main": main, "alert": armed.select(F.lit("alert").alias("output"), *READING_COLS, "fire_at")},
+                            scratch_path(spark, "rise-alerts"))
+    return written["main"].unionByName(written["alert"])
+
+
+def late_rows_written(spark: SparkSession, base: str) -> DataFrame:
+    """Write window counts to the main output and too-late readings to a second one; returns the latter."""
+    counts, late = late_data_outputs(spark, base)
+    return write_outputs({"main": counts, "late": late}, scratch_path(spark, "late-rows"))["late"]
+
+
+def windowed_counts_written(spark: SparkSession, base: str) -> DataFrame:
+    """Write window counts to the main output and too-late readings to a second one; returns the former."""
+    counts, late = late_data_outputs(spark, base)
+    return write_outputs({"main": counts, "late": late}, scratch_path(spark, "window-counts"))["main"]
+
+
+def sustained_rise_written(spark: SparkSession, base: str) -> DataFrame:
+    """Write all readings to the main output and the rise alerts to a second one; returns the alerts."""
+    readings, fired = sustained_rise_outputs(spark, base)
+    return write_outputs({"main": readings, "alert": fired}, scratch_path(spark, "rise-alerts"))["alert"]
+
+
+def route_by_threshold_written(spark: SparkSession, base: str) -> DataFrame:
+    """Write low and high readings each to their own folder, and return both as read from there."""
+    path = scratch_path(spark, "routed-readings")
+    routed = route_by_threshold(spark, base)
+    write_routed(routed, path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)

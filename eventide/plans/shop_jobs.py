@@ -6,9 +6,11 @@ province or channel spelled differently is a separate group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventide.operators import reports
+from eventide.operators.ordered import Scan, sequence_scan
 from eventide.sources.tables import ad_clicks, app_events, user_behavior
 
 PAGE_VIEWS_SQL = "SELECT COUNT(*) AS pv FROM user_behavior WHERE behavior = 'pv'"
@@ -121,3 +123,83 @@ def ad_click_blacklist(spark: SparkSession, base: str, limit: int = 20) -> DataF
             .where(F.col("clicks") >= limit)
             .select("user_id", "ad_id", F.to_date(F.timestamp_seconds("_d")).alias("day"), "clicks",
                     "first_ts", "last_ts"))
+
+
+TRENDING_ITEMS_SQL = """
+WITH v AS (SELECT ts - ts % 300 - 300 * k AS w, item_id, COUNT(*) AS views
+           FROM user_behavior, range(12) r(k) WHERE behavior = 'pv' GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY views DESC, item_id) AS rank FROM v)
+SELECT to_timestamp(w) AS window_start, to_timestamp(w + 3600) AS window_end, CAST(rank AS INTEGER) AS rank, item_id, views
+FROM ranked WHERE rank <= 3"""
+
+
+def trending_items(spark: SparkSession, base: str, n: int = 3, size_s: int = 3600, slide_s: int = 300) -> DataFrame:
+    """The ``n`` most-viewed items of each hour, every five minutes; the smaller item id wins a tie.
+
+    Views are counted per item and slide first, so only counts are copied into
+    the windows that hold them.
+    """
+    slide = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_s))
+    counts = user_behavior(spark, base).where("behavior = 'pv'").groupBy("item_id", slide.alias("_slide")).agg(F.count("*").alias("_n"))
+    starts = F.sequence(F.col("_slide") - (size_s - slide_s), F.col("_slide"), F.lit(slide_s).cast("bigint"))
+    views = counts.select("item_id", "_n", F.explode(starts).alias("_w")).groupBy("_w", "item_id").agg(F.sum("_n").alias("views"))
+    rank = F.row_number().over(Window.partitionBy("_w").orderBy(F.desc("views"), "item_id"))
+    return views.withColumn("rank", rank).where(F.col("rank") <= n).select(
+        F.timestamp_seconds("_w").alias("window_start"), F.timestamp_seconds(F.col("_w") + size_s).alias("window_end"), "rank", "item_id", "views")
+
+
+INSTALL_ATTRIBUTION_SQL = """
+WITH i AS (SELECT DISTINCT user_id, channel, ts FROM app_events WHERE behavior = 'install'),
+c AS (SELECT i.user_id, i.channel, i.ts, arg_min(a.ad_id, (-a.ts, a.ad_id)) AS ad_id
+      FROM i LEFT JOIN ad_clicks a ON a.user_id = i.user_id AND a.ts * 1000 <= i.ts AND a.ts * 1000 > i.ts - 86400000
+      GROUP BY ALL)
+SELECT channel, ad_id, COUNT(*) AS installs FROM c GROUP BY ALL"""
+
+
+def install_attribution(spark: SparkSession, base: str, within_ms: int = 86_400_000) -> DataFrame:
+    """Installs per channel and ad, each credited to the user's last ad click in the 24 hours before it.
+
+    Installs and clicks form one sequence per user, in which a running maximum
+    carries the last click forward: no install meets more than one click.
+    """
+    installs = app_events(spark, base).where("behavior = 'install'").select(
+        "user_id", F.col("ts").alias("at"), F.lit(1).alias("side"), F.lit(None).cast("bigint").alias("ad_id"), "channel").distinct()
+    clicks = ad_clicks(spark, base).select(
+        "user_id", (F.col("ts") * 1000).alias("at"), F.lit(0).alias("side"), "ad_id", F.lit(None).cast("string").alias("channel")).distinct()
+    click = F.when(F.col("side") == 0, F.struct(F.col("at").alias("at"), (-F.col("ad_id")).alias("ad")))
+    seen = sequence_scan(clicks.unionByName(installs), ["user_id"], ["at", "side", "ad_id", "channel"], [Scan("_last", "max", click)], position=None)
+    credited = F.when(F.col("_last.at") > F.col("at") - within_ms, -F.col("_last.ad"))
+    return seen.where("side = 1").groupBy("channel", credited.alias("ad_id")).agg(F.count("*").alias("installs"))
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH p AS (SELECT category_id, user_id, item_id, MIN(ts) AS seen FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT p.*, (SELECT MIN(ts) FROM user_behavior b WHERE b.category_id = p.category_id AND b.user_id = p.user_id
+                   AND b.item_id = p.item_id AND b.behavior = 'cart' AND b.ts >= p.seen) AS cart,
+             (SELECT MAX(ts) FROM user_behavior b WHERE b.category_id = p.category_id AND b.user_id = p.user_id
+              AND b.item_id = p.item_id AND b.behavior = 'buy' AND b.ts >= p.seen) AS buy FROM p)
+SELECT category_id, COUNT(*) AS viewed, COUNT(cart) AS carted, COUNT(buy) AS bought, COUNT(*) FILTER (WHERE buy >= cart) AS cart_bought
+FROM c GROUP BY category_id"""
+
+
+def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per category, viewed items that the same user then put in the cart or bought, and carts that led to a purchase.
+
+    A path is one user's item. Its first view and last cart and purchase settle
+    all but the last count; for that, carts are matched with the span between
+    first view and last purchase.
+    """
+    path = ["category_id", "user_id", "item_id"]
+    events = user_behavior(spark, base)
+
+    def at(kind: str) -> Column:
+        return F.when(F.col("behavior") == kind, F.col("ts"))
+
+    paths = events.where(F.col("behavior").isin("pv", "cart", "buy")).groupBy(*path).agg(
+        F.min(at("pv")).alias("seen"), F.max(at("cart")).alias("cart"), F.max(at("buy")).alias("buy")).where("seen is not null")
+    led = events.where("behavior = 'cart'").select(*path, "ts").join(paths.where("buy >= seen"), path).where("ts between seen and buy")
+    led = led.select(*path).distinct().groupBy("category_id").agg(F.count("*").alias("cart_bought"))
+    reached = paths.groupBy("category_id").agg(F.count("*").alias("viewed"), F.count_if(F.expr("cart >= seen")).alias("carted"),
+                                               F.count_if(F.expr("buy >= seen")).alias("bought"))
+    return reached.join(led, "category_id", "left").select(
+        "category_id", "viewed", "carted", "bought", F.coalesce("cart_bought", F.lit(0)).alias("cart_bought"))
