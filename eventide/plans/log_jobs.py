@@ -40,7 +40,7 @@ def failed_login_bursts(spark: SparkSession, base: str, within_s: int = 2) -> Da
     and a time bucket of that width (and the next bucket), which only pairs
     failures that are close in time, so the work follows the matches.
     """
-    ev = login_events(spark, base)
+    ev = login_events(spark, base).select("user_id", "event_type", *EVENT_ORDER)
     pos = sequence_scan(ev, ["user_id"], EVENT_ORDER, [], position="_pos", keep_chunks=True)
     fails = pos.where(F.col("event_type") == "fail")
     # Failures are a subset of the user's sequence, so they reuse its chunks.
@@ -75,7 +75,7 @@ def order_payment_outputs(spark: SparkSession, base: str, limit_s: int = 900) ->
     limit is paid, no next event within the limit is a timeout, anything else
     ends the partial match silently.
     """
-    ev = order_events(spark, base)
+    ev = order_events(spark, base).select("order_id", "event_type", *EVENT_ORDER)
     nxt = F.struct(F.col("event_type").alias("t"), F.col("event_time").alias("at"), F.col("seq").alias("seq"))
     s = sequence_scan(ev, ["order_id"], EVENT_ORDER, [Scan("_n", "next", nxt)], position=None)
     creates = s.where(F.col("event_type") == "create")
@@ -164,7 +164,7 @@ def hourly_order_funnel(spark: SparkSession, base: str, limit_s: int = 900) -> D
     agree. The next-event lookup is the chunked scan; the hourly counts are a
     partial aggregate.
     """
-    ev = order_events(spark, base)
+    ev = order_events(spark, base).select("order_id", "event_type", *EVENT_ORDER)
     nxt = F.struct(F.col("event_type").alias("t"), F.col("event_time").alias("at"))
     s = sequence_scan(ev, ["order_id"], EVENT_ORDER, [Scan("_n", "next", nxt)], position=None)
     et = F.col("event_type")

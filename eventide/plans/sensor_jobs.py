@@ -178,7 +178,7 @@ SELECT seq, sensor_id, vc, CAST(SUM(vc) OVER (PARTITION BY sensor_id ORDER BY ar
 
 def running_sum(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, the sum of levels so far, one row per reading."""
-    s = running.running_sum(sensor_readings(spark, base), KEY, ARRIVAL, "vc", "total")
+    s = running.running_sum(sensor_readings(spark, base).drop("ts"), KEY, ARRIVAL, "vc", "total")
     return s.select("seq", "sensor_id", "vc", "total")
 
 
@@ -189,7 +189,7 @@ SELECT seq, sensor_id, AVG(vc::DOUBLE) OVER (PARTITION BY sensor_id ORDER BY arr
 
 def running_avg(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, the mean level so far as a double."""
-    return running.running_avg(_with_level(spark, base), KEY, ARRIVAL, "vc").select("seq", "sensor_id", "avg_vc")
+    return running.running_avg(_with_level(spark, base).drop("ts"), KEY, ARRIVAL, "vc").select("seq", "sensor_id", "avg_vc")
 
 
 RUNNING_MAX_SQL = """
