@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators import sequences as seqs
 from eventide.operators.ordered import Scan, sequence_scan
+from eventide.session import scratch_path
+from eventide.sinks.writers import write_outputs
 from eventide.sources.tables import sensor_readings
 
 ORDER = ["ts", "arrived_at", "seq"]
@@ -94,6 +96,12 @@ def seq_timeouts(spark: SparkSession, base: str) -> DataFrame:
     return seq_timeout_outputs(spark, base)[1]
 
 
+def seq_timeouts_written(spark: SparkSession, base: str) -> DataFrame:
+    """Write full matches to the main output and timed-out ones to a second one; returns the latter."""
+    matches, timeouts = seq_timeout_outputs(spark, base)
+    return write_outputs({"main": matches, "timeout": timeouts}, scratch_path(spark, "pattern-timeouts"))["timeout"]
+
+
 SEQ_FOLLOWED_BY_SQL = """
 WITH b AS (SELECT seq, ts, arrived_at FROM sensor_readings WHERE sensor_id = 'sensor_2'),
 a AS (SELECT seq, ts, arrived_at FROM sensor_readings WHERE sensor_id = 'sensor_1')

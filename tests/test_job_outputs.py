@@ -3,6 +3,7 @@
 import datetime as dt
 
 from eventide.plans import log_jobs as L
+from eventide.plans import pattern_jobs as P
 from eventide.plans import sensor_jobs as S
 from helpers import arrival, bag, readings, write_tables
 
@@ -62,5 +63,6 @@ def test_both_outputs_are_written(spark, scratch_dir):
     assert sorted((r["output"], r["seq"]) for r in rise) == [("alert", 4), *(("main", i) for i in range(1, 6))]
     assert bag(S.sustained_rise_written(spark, base).collect()) == bag(S.sustained_rise_alert(spark, base).collect())
     assert bag(S.route_by_threshold_written(spark, base).collect()) == bag(S.route_by_threshold(spark, base).collect())
+    assert bag(P.seq_timeouts_written(spark, base).collect()) == bag(P.seq_timeouts(spark, base).collect())
     assert [r["seq"] for r in S.late_rows_written(spark, base).collect()] == [5]
     assert sum(r["cnt"] for r in S.windowed_counts_written(spark, base).collect()) == 4
