@@ -1,6 +1,6 @@
 """Fuzzy line deduplication: MinHash over character shingles, banding, exact Jaccard, union-find.
 
-A line's shingles are the ``SHINGLE`` characters from each word's start on.
+A line's shingles are the runs of ``SHINGLE`` characters from every position on.
 Lines that agree in any band of MinHash values meet in a bucket. Small buckets
 compare all their lines. In a crowded one, each line is compared with one line
 of the bucket and meets the others again in finer buckets, of lines that agree
@@ -29,7 +29,8 @@ CROWD = 8
 
 
 def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S+"), F.lit(1))
+    """Shingles in order, in lower case; a line of fewer characters is one shingle."""
+    return F.regexp_extract_all(F.lower(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))."), F.lit(1))
 
 
 def shingles(line: Column) -> Column:
@@ -43,7 +44,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """``key, bands`` of every distinct line that has a word: one hash for each band of MinHash values."""
+    """``key, bands`` of every distinct line: one hash for each band of MinHash values."""
     hashes = lines.select("key", F.explode(_shingles(F.col("content"))).alias("shingle")).select("key", F.hash("shingle").alias("h"))
     least = hashes.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(MASKS)])
     return least.select("key", F.array(*[F.xxhash64(F.lit(b), *[f"m{i}" for i in range(b * ROWS, (b + 1) * ROWS)])

@@ -266,7 +266,7 @@ def test_similar_lines_meet_in_crowded_buckets(spark):
     table = spark.createDataFrame([(i, text) for i, text in enumerate(lines)], "doc_id long, text string")
 
     def found(text):
-        return {text[m.start():m.start() + 9] for m in re.finditer(r"(?<!\S)\S", text)}
+        return {text[i:i + 9] for i in range(len(text) - 8)}
 
     sets, group = [found(text) for text in lines], list(range(len(lines)))
     for i, a in enumerate(sets):
@@ -278,5 +278,13 @@ def test_similar_lines_meet_in_crowded_buckets(spark):
     assert 1 < len(set(group)) < len(lines) and gone == {i for i, g in enumerate(group) if g != i}
 
 
+def test_lines_that_only_start_alike_stay(spark):
+    """Made-up lines whose words differ after their first 9 characters."""
+    lines = ["Order 1000000001", "Order 1000000002", "https://example.org/a/first", "https://example.org/b/other", "今天天气很好我们去公园散步",
+             "今天天气很好我们去图书馆看书", "short", "shore"]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate([*lines, "SHORT"])], "doc_id long, text string")
+    assert [r["doc_id"] for r in fuzzy_lines.repeated_lines(table).collect()] == [len(lines)]
+
+
 def test_checksums_are_masked():
     assert token_records.masked(b"abc") != zlib.crc32(b"abc")
