@@ -286,5 +286,14 @@ def test_lines_that_only_start_alike_stay(spark):
     assert [r["doc_id"] for r in fuzzy_lines.repeated_lines(table).collect()] == [len(lines)]
 
 
+def test_near_copies_on_one_template_are_all_found(spark):
+    """Made-up pairs of near copies; all lines share most of their text, so buckets are crowded."""
+    template = invented(30, 40)
+    pairs = [f"{template} {invented(1000 + i, 16)}" for i in range(400)]
+    lines = [*pairs, *(f"{text} end" for text in pairs)]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(lines)], "doc_id long, text string")
+    assert {r["doc_id"] for r in fuzzy_lines.repeated_lines(table).collect()} == set(range(400, 800))
+
+
 def test_checksums_are_masked():
     assert token_records.masked(b"abc") != zlib.crc32(b"abc")
