@@ -145,8 +145,9 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``doc_id, text_key, fingerprint, component_id`` of every row.
+    """``doc_id, text_key, fingerprint, component_id, root`` of every row.
 
+    ``root`` is the smallest fingerprint of the group and so identifies it.
     ``component_id`` is the smallest ``doc_id`` that links of at most
     ``distance`` differing bits lead to. Null and empty texts have fingerprint 0
     and are linked like others; rows without an id join groups but never name
@@ -158,14 +159,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(names, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    named = rooted.join(names, "root").select("fingerprint", "component_id", "root")
+    return rows.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id", "root")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``; columns stay."""
-    groups = near_duplicates(docs, shingle, distance)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("text_key").alias("text_key"))
-    same = F.col("d.doc_id").eqNullSafe(F.col("f.component_id")) & (F.xxhash64("d.text") == F.col("f.text_key"))
-    return docs.alias("d").join(first.alias("f"), same, "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id`` (none: last); columns stay."""
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    first = near_duplicates(docs, shingle, distance).groupBy("root").agg(F.min(place).alias("first")).select("first.*")
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_key"))
+    return docs.alias("d").join(first.alias("f"), same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -105,7 +105,7 @@ def test_near_duplicates(docs, empty):
     got = simhash.near_duplicates(docs).select("doc_id", F.hex("fingerprint"), "component_id").collect()
     same(got, [(d[0], f"{d[1]:X}", name[g]) for d, g in zip(data, group)])
     kept = simhash.keep_one_of_each(docs)
-    assert kept.columns == docs.columns and kept.count() == len(set(name.values()))
+    assert kept.columns == docs.columns and kept.count() == len(set(group))
     assert simhash.near_duplicates(empty).count() == 0
 
 
