@@ -18,9 +18,9 @@ from eventide.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
+    """Drop documents in which no language can be told: those without any letter, also if no row names a language."""
     found = language.identify(docs, language.train(docs))
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return found.filter((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

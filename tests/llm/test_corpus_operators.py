@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from eventide.llm import (byte_repeats, decontamination, fuzzy_lines, hidden_markov, language, mixing, passages, simhash,
                           spot_signatures, token_records)
 from eventide.llm.components import connected_components
@@ -208,6 +209,13 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.identify(empty, language.train(sample)).count() == 0
 
 
+def test_documents_with_letters_stay_without_known_languages(spark, docs):
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    want = [r[0] for r in rows() if any(c.isalpha() for c in r[1] or "")]
+    for table in (docs, unnamed):
+        same([(r["doc_id"],) for r in corpus_pipeline.known_language(spark, table, "").collect()], [(i,) for i in want])
+
+
 def test_likelihood(docs, empty):
     got = hidden_markov.score_corpus(docs, docs.filter("doc_id < 97")).collect()
     split = lambda t: [*WORD.findall((t or "").translate({i: i + 32 for i in range(65, 91)})), ""]
