@@ -27,8 +27,7 @@ STATES, SYMBOLS, GROUPS, KNOWN = 8, 8192, 1024, 200_000
 END = b""
 # Words a task counts before it passes them on, and tokens it trains on at a time.
 FLUSH, SLICE, SEGMENT = 1_000_000, 1 << 18, 128
-# The warm start learns from about so many documents and tokens; everything after it from all.
-WARM_DOCUMENTS, WARM_TOKENS, WARM_ROUNDS = 2000, 1 << 19, 15
+ROUNDS = 17
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -139,14 +138,29 @@ def _segments(sizes: list[int]) -> np.ndarray:
     return np.array([min(SEGMENT, n - at) for n in sizes for at in range(0, n, SEGMENT)], np.int64)
 
 
-def _slices(texts: Iterator[str | None], words: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    part, sizes = [], []
-    for text in texts:
-        part.append(words.encode(tokens(text))[1])
-        sizes.append(len(part[-1]))
-        if sum(sizes) > SLICE:
-            yield np.concatenate(part), _segments(sizes)
-            part, sizes = [], []
+def encoded(docs: DataFrame, words: Vocabulary) -> DataFrame:
+    """The ``symbols`` of every text."""
+    known = docs.sparkSession.sparkContext.broadcast(words)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [known.value.encode(tokens(t))[1] for t in batch["text"].to_pylist()]
+            yield pa.record_batch({"symbols": pa.array(found, pa.list_(pa.int32()))})
+
+    return docs.select("text").mapInArrow(encode, "symbols array<int>")
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    part, sizes, total = [], [], 0
+    for batch in batches:
+        values, lengths = batch["symbols"].flatten().to_numpy(), batch["symbols"].value_lengths().to_numpy()
+        for end, n in zip(np.cumsum(lengths, dtype=np.int64).tolist(), lengths.tolist()):
+            part.append(values[end - n:end])
+            sizes.append(n)
+            total += n
+            if total > SLICE:
+                yield np.concatenate(part), _segments(sizes)
+                part, sizes, total = [], [], 0
     if part:
         yield np.concatenate(part), _segments(sizes)
 
@@ -165,45 +179,25 @@ def _collected(rows: DataFrame, m: int) -> Model:
     return Model.from_counts(start, step.reshape(STATES, STATES), emit.reshape(m, STATES))
 
 
-def train(docs: DataFrame, words: Vocabulary, rounds: int = 2, seed: int = 5) -> Model:
-    """Baum-Welch: a warm start on a small sample, then ``rounds`` passes over all texts."""
+def train(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS, seed: int = 5) -> Model:
+    """Baum-Welch from seeded random states: every round learns from all texts."""
     spark = docs.sparkSession
     m = words.symbols + GROUPS
-    known = spark.sparkContext.broadcast(words)
-    every = max(1, int(words.counts[words.index[END]] // WARM_DOCUMENTS)) if END in words.index else 1
-
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str | None]:
-        return (t for b in batches for t in b["text"].to_pylist())
-
-    def warm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, total = [], 0
-        for part in _slices(texts(batches), known.value):
-            parts.append(part)
-            total += len(part[0])
-            if total > WARM_TOKENS:
-                break
-        if parts:
-            rng = np.random.default_rng(seed)
-            counts = rng.random(STATES), np.eye(STATES) * 20 + 1, rng.random((m, STATES))
-            for _ in range(WARM_ROUNDS):
-                model = Model.from_counts(*counts)
-                counts = tuple(map(sum, zip(*(expected_counts(model, *p) for p in parts))))
-            yield _flat(counts)
-
-    sample = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).repartition(1)
-    model = _collected(sample.mapInArrow(warm, "at long, value double"), m)
+    texts = stored(encoded(docs, words), "symbols")
+    rng = np.random.default_rng(seed)
+    model = Model.from_counts(rng.random(STATES), np.eye(STATES) * 20 + 1, rng.random((m, STATES)))
     for _ in range(rounds):
         current = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[pa.RecordBatch]:
             total = None
-            for part in _slices(texts(batches), known.value):
+            for part in _slices(batches):
                 counts = expected_counts(current.value, *part)
                 total = counts if total is None else tuple(a + b for a, b in zip(total, counts))
             if total is not None:
                 yield _flat(total)
 
-        model = _collected(docs.select("text").mapInArrow(expect, "at long, value double"), m)
+        model = _collected(texts.mapInArrow(expect, "at long, value double"), m)
     return model
 
 

@@ -232,6 +232,20 @@ def test_likelihood(docs, empty):
     assert hidden_markov.score_corpus(docs, empty).count() == len(rows())
 
 
+def test_every_training_round_learns_from_all_texts(spark):
+    """Made-up texts, more than 2,000, against the same rounds over all of them at once."""
+    texts = [invented(i, 3 + i % 5, "abc") for i in range(4500)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    words = hidden_markov.vocabulary(hidden_markov.word_counts(table))
+    got = hidden_markov.train(table, words)
+    symbols = [words.encode(hidden_markov.tokens(t))[1] for t in texts]
+    rng, k = np.random.default_rng(5), hidden_markov.STATES
+    want = hidden_markov.Model.from_counts(rng.random(k), np.eye(k) * 20 + 1, rng.random((words.symbols + hidden_markov.GROUPS, k)))
+    for _ in range(17):
+        want = hidden_markov.Model.from_counts(*hidden_markov.expected_counts(want, np.concatenate(symbols), np.array([len(s) for s in symbols])))
+    assert np.allclose(got.step, want.step, atol=1e-6) and np.allclose(got.emit, want.emit, atol=1e-6)
+
+
 def test_forward_pass_sums_over_all_paths():
     rng = np.random.default_rng(1)
     model = hidden_markov.Model.from_counts(rng.random(2), rng.random((2, 2)), rng.random((3, 2)))
