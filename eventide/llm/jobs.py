@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (byte_repeats, decontamination, fuzzy_lines, hidden_markov, language, mixing, passages, simhash, spot_signatures,
-                          token_records)
+from eventide.llm import (byte_repeats, decontamination, embeddings, fuzzy_lines, hidden_markov, language, merkle, mixing, passages, search,
+                          simhash, spot_signatures, token_records)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +87,22 @@ def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without lines that are similar to an earlier one."""
     left = fuzzy_lines.remove_repeated_lines(documents(spark, folder))
     return left.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove each document against the manifest of the corpus; every fifth claims to have its capitals in lower case."""
+    docs = documents(spark, folder)
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaf, changed = (merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text) for text in (F.col("text"), lowered))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(_fold(5) == 0, changed).otherwise(leaf).alias("claim"))
+    return merkle.prove_rows(rows, "source", "doc_id", ["doc_id"]).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(documents(spark, folder), benchmark(spark, folder))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with a cosine of 0.9 or more to others, and the group they are connected in."""
+    return embeddings.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
