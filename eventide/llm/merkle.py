@@ -126,8 +126,9 @@ def _tiers(nodes: DataFrame) -> list[DataFrame]:
     tiers = []
     while True:
         placed = nodes.withColumn("block", F.floor(F.col("position") / BLOCK))
-        # A block is alone in its tree if it is the first and no node follows it.
-        followed = nodes.filter(F.col("position") == BLOCK).select("tree", F.lit(0).cast("long").alias("block"), F.lit(True).alias("_next"))
+        # A block is alone in its tree if it is the first and no other follows it. The join has the keys of the grouping, so one exchange serves both.
+        followed = nodes.filter((F.col("position") > 0) & (F.col("position") % BLOCK == 0)).select(
+            "tree", (F.floor(F.col("position") / BLOCK) - 1).alias("block"), F.lit(True).alias("_next"))
         placed = placed.join(followed, ["tree", "block"], "left").withColumn("more", (F.col("block") > 0) | F.col("_next").isNotNull())
         tiers.append(stored(placed.drop("_next").groupBy("tree", "block").applyInArrow(_build, _BLOCKS), "blocks"))
         # Trees of one block are done; the block roots of the others are the leaves of the next tier.
