@@ -28,12 +28,12 @@ from eventide.llm.storage import stored
 
 SAMPLE = 16_384  # vectors that the centres and codewords are fitted on
 LISTS = 1_024  # at most
-LIST_ROWS = 64  # aimed at
-NEARLY = 0.15  # a list is searched if its centre's cosine is at most so much below the best
+LIST_ROWS = 128  # aimed at
+NEARLY = 0.1  # a list is searched if its centre's cosine is at most so much below the best
 SUBSPACE = 4
 CODEWORDS = 256
 BLOCK = 2_048  # rows of a list, and of those sought in it, that a task compares at once
-SLACK = 1e-9  # for rounding
+SLACK = 1e-6  # for rounding
 
 _CODED = "codes binary, error double, cell int, cells array<int>"
 
@@ -114,11 +114,16 @@ def linked_pairs(model: Quantiser, sought: np.ndarray, units: np.ndarray, codes:
                  similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a row of ``sought`` and one of ``units``, which are coded in list ``of_list``, with a cosine of ``similarity`` or more."""
     reach = math.sqrt(2 - 2 * similarity) + SLACK
+    # Tables need columns only for the codewords that occur here.
+    used = [np.unique(codes[:, s], return_inverse=True) for s in range(codes.shape[1])]
+    words = [model.codewords[s][own] for s, (own, _) in enumerate(used)]
     found = [(np.empty(0, np.int64),) * 2]
     for start in range(0, len(sought), 128):
         rests = model.residuals(sought[start:start + 128], of_list)
-        squares = sum(((rests[:, s, None] - words) ** 2).sum(axis=2)[:, codes[:, s]] for s, words in enumerate(model.codewords))
-        close = np.sqrt(squares) - errors <= reach
+        squares = np.repeat((rests ** 2).sum(axis=(1, 2))[:, None], len(codes), axis=1)
+        for s, (_, column) in enumerate(used):
+            squares += ((words[s] ** 2).sum(axis=1) - 2 * rests[:, s] @ words[s].T)[:, column]
+        close = np.sqrt(np.maximum(squares, 0)) - errors <= reach
         rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
         a, b = np.nonzero((sought[start + rows] @ units[columns].T >= similarity) & close[np.ix_(rows, columns)])
         found.append((start + rows[a], columns[b]))
