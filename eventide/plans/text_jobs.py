@@ -7,11 +7,14 @@ processing-time clock, which makes the time-window jobs replayable.
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_micros
 from eventide.operators import reports, windows
+from eventide.operators.accumulate import Accumulator, accumulate
 from eventide.session import scratch_path
 from eventide.sources.tables import word_lines
 
@@ -122,14 +125,34 @@ def window_aggregate(spark: SparkSession, base: str) -> DataFrame:
     return c.select("window_start", "word", "cnt")
 
 
-def window_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Per 5 s arrival window, each word's occurrence count reported with the window's bounds.
+class WindowReport(Accumulator):
+    """A user function over all occurrences of a word in a window; it may read their columns."""
+
+    results = "cnt bigint"
+
+    def create(self) -> int:
+        return 0
+
+    def add(self, state: int, row: dict[str, Any]) -> int:
+        return state + 1
+
+    def merge(self, state: int, later: int) -> int:
+        return state + later
+
+    def finish(self, state: int) -> list[tuple]:
+        return [(state,)]
+
+
+def window_apply(spark: SparkSession, base: str, function: Accumulator | None = None) -> DataFrame:
+    """Per 5 s arrival window, a function over all occurrences of each word, reported with the window's bounds.
 
-    Counts are computed per (window, word) only, never carried between words
-    or windows. For arbitrary user logic over a window's rows see
-    :func:`eventide.operators.windows.time_window_agg` with a grouped pandas function.
+    The function sees the occurrences in order of arrival; a frequent word's are
+    spread over tasks (see :mod:`eventide.operators.accumulate`).
     """
-    return tumble_ingest_time(spark, base)
+    window = F.window("arrived_at", "5 seconds")
+    occurrences = _occurrences(spark, base).select("word", "line_id", "arrived_at", window.start.alias("window_start"), window.end.alias("window_end"))
+    function = function or WindowReport()
+    return accumulate(occurrences, ["window_start", "window_end", "word"], ["arrived_at", "line_id"], [], function)
 
 
 SESSION_INGEST_TIME_SQL = _WORDS_CTE + """,

@@ -10,6 +10,8 @@ again later resumes exactly where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -53,18 +55,20 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
 
 
 def run_available(stream: DataFrame, sink_path: str, checkpoint: str, output_mode: str = "append",
-                  fmt: str = "parquet", timeout_s: float | None = None) -> None:
+                  fmt: str = "parquet", timeout_s: float | None = None,
+                  each: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process all currently available input of ``stream`` into ``sink_path``, then stop.
 
     Append-mode results go straight to files; update-mode results (running
     aggregates) are written per micro-batch under ``batch=<id>``. A replayed
     batch whose output was already committed is skipped, so it is neither
-    duplicated nor rewritten. If ``timeout_s`` passes first, the query stops and
+    duplicated nor rewritten. ``each`` is applied to every micro-batch before it
+    is written in that way, in any mode; what it reads is read anew each time. If ``timeout_s`` passes first, the query stops and
     a ``TimeoutError`` says that its output is incomplete; the checkpoint keeps
     its place.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    if output_mode == "append":
+    if output_mode == "append" and each is None:
         query = writer.format(fmt).option("path", sink_path).trigger(availableNow=True).start()
     else:
         spark = stream.sparkSession
@@ -72,7 +76,7 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint: str, output_mod
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             target = f"{sink_path}/batch={batch_id}"
             if not _committed(spark, target):
-                batch.write.format(fmt).save(target)
+                (each(batch) if each else batch).write.format(fmt).save(target)
 
         query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
     try:
