@@ -154,3 +154,11 @@ def test_orders_are_tracked_whichever_log_is_first(spark, scratch_dir):
     s = START
     assert got == [(1, "confirmed", s, s + 20, "x", s + 1), (2, "timeout", s, s + 900, "y", s + 901), (3, "cancelled", s + 5, s + 9, "z", None),
                    (4, "timeout", s + 40, None, None, None), (5, "paid", None, s + 50, "w", None)]
+
+
+def test_late_events_are_handed_over_when_the_watermark_moves(spark, scratch_dir):
+    """The reading of second 3 lands when the watermark is at 50, with no other event of its sensor to wake it."""
+    reading = lambda seq, name, at: (seq, name, START + at, 1, arrival(at))
+    late = resumed(spark, scratch_dir, running.first_levels, {"sensor_readings": [reading(1, "a", 0), reading(2, "b", 50)]},
+                   {"sensor_readings": [reading(3, "c", 3)]})
+    assert sorted(r["seq"] for r in late.collect()) == [1, 2, 3]
