@@ -47,14 +47,19 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, arrival: str, tie: st
         *[F.col(f"_r.{c}").alias(c) for c in right_payload])
 
 
-def latest_rule(data: DataFrame, rules: DataFrame, time: str, rule_order: list[str],
-                value: str) -> DataFrame:
-    """Attach to each data row the ``value`` of the last rule at or before its ``time``.
+# Control tables of up to so many rows are sent to every task.
+BROADCAST_RULES = 1000
 
-    For small control tables: validity ranges ``[from, to)`` are built with a
-    ``lead`` and broadcast to every task, which compares each row with all of
-    them. :func:`latest_rule_ordered` gives the same for control tables of any size.
+
+def latest_rule(data: DataFrame, rules: DataFrame, time: str, rule_order: list[str], tie: list[str], value: str) -> DataFrame:
+    """Attach to each data row the ``value`` of the last rule at or before its ``time``, as ``rule_value``.
+
+    For control tables of up to 1,000 rows, validity ranges ``[from, to)`` are
+    built with a ``lead`` and broadcast to every task, which compares each row
+    with all of them. Larger ones go through :func:`latest_rule_ordered`.
     """
+    if len(rules.select(F.lit(1)).head(BROADCAST_RULES + 1)) > BROADCAST_RULES:
+        return latest_rule_ordered(data, rules, time, rule_order, tie, value)
     w = Window.orderBy(*rule_order)
     ranges = rules.select(F.col(time).alias("_from"), F.lead(time).over(w).alias("_to"),
                           F.col(value).alias("rule_value"))
@@ -64,7 +69,7 @@ def latest_rule(data: DataFrame, rules: DataFrame, time: str, rule_order: list[s
 
 def latest_rule_ordered(data: DataFrame, rules: DataFrame, time: str, rule_order: list[str], tie: list[str],
                         value: str) -> DataFrame:
-    """:func:`latest_rule` as one ordered scan over both tables; ``tie`` makes the order of data rows total."""
+    """:func:`latest_rule` for rules of any number, as one ordered scan over both tables; ``tie`` makes the order of data rows total."""
     row, rule = F.struct(*data.columns), F.struct(*rule_order, F.col(value).alias("v"))
     row_type, rule_type = data.select(row).schema[0].dataType, rules.select(rule).schema[0].dataType
     merged = rules.select(F.col(time).alias("_t"), F.lit(0).alias("_kind"), F.struct(*rule_order).cast("string").alias("_tie"),

@@ -290,21 +290,23 @@ def seq_followed_by_any(spark: SparkSession, base: str, within_s: float) -> Data
 # --- complete results as ranges ---------------------------------------------
 #
 # Every stretch, or every pair, is quadratic in the number of readings. One row
-# for each reading that opens a match says the same: all its partners follow
-# each other in the sequence, so the first and the last of them are enough.
+# for each reading says the same: the partners of a reading follow each other in
+# the sequence, so the positions of the first and the last are enough. Every
+# position in a range is that of a row of the result; a reading without partners
+# has no range.
 
 _RANGES_CTE = """
 WITH a AS (SELECT seq, row_number() OVER (ORDER BY ts, arrived_at, seq) AS pos, count(*) OVER () AS n
            FROM sensor_readings WHERE sensor_id = 'sensor_1')"""
 STRETCH_RANGES_SQL = _RANGES_CTE + " SELECT seq, pos, pos AS from_pos, n AS to_pos FROM a"
-LATER_RANGES_SQL = _RANGES_CTE + " SELECT seq, pos, pos + 1 AS from_pos, n AS to_pos FROM a WHERE pos < n"
+LATER_RANGES_SQL = _RANGES_CTE + " SELECT seq, pos, CASE WHEN pos < n THEN pos + 1 END AS from_pos, CASE WHEN pos < n THEN n END AS to_pos FROM a"
 
 
 def _ranges(spark: SparkSession, base: str, first: int) -> DataFrame:
     rows = sensor_readings(spark, base).where(is_a()).select(*ORDER)
     numbered = sequence_scan(rows, NO_KEY, ORDER, [], position="pos")
-    found = numbered.select("seq", "pos", (F.col("pos") + first).alias("from_pos"), F.lit(rows.count()).cast("long").alias("to_pos"))
-    return found.where("from_pos <= to_pos")
+    start, end = F.col("pos") + first, F.lit(rows.count()).cast("long")
+    return numbered.select("seq", "pos", F.when(start <= end, start).alias("from_pos"), F.when(start <= end, end).alias("to_pos"))
 
 
 def stretch_ranges(spark: SparkSession, base: str) -> DataFrame:
@@ -312,25 +314,31 @@ def stretch_ranges(spark: SparkSession, base: str) -> DataFrame:
     return _ranges(spark, base, 0)
 
 
-def longer_stretch_ranges(spark: SparkSession, base: str) -> DataFrame:
-    """Every stretch of two or more successive sensor_1 readings, as :func:`stretch_ranges` has them."""
-    return _ranges(spark, base, 1)
-
+def later_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Each sensor_1 reading at ``pos`` with all later ones, at ``from_pos .. to_pos``.
 
-def pair_ranges(spark: SparkSession, base: str) -> DataFrame:
-    """Any two sensor_1 readings in order: that at ``pos`` pairs with each in ``from_pos .. to_pos``."""
+    These are all pairs of readings in order, and also the ends of all stretches of two or more.
+    """
     return _ranges(spark, base, 1)
 
 
 FOLLOWER_RANGES_SQL = """
 WITH m AS (SELECT seq, sensor_id, count(*) FILTER (sensor_id = 'sensor_2') OVER (ORDER BY ts, arrived_at, seq) AS seen,
-                  count(*) FILTER (sensor_id = 'sensor_2') OVER () AS n FROM sensor_readings)
-SELECT seq, seen + 1 AS from_pos, n AS to_pos FROM m WHERE sensor_id = 'sensor_1' AND seen < n"""
+                  count(*) FILTER (sensor_id = 'sensor_2') OVER () AS n FROM sensor_readings WHERE sensor_id IN ('sensor_1', 'sensor_2'))
+SELECT seq, sensor_id, CASE WHEN sensor_id = 'sensor_2' THEN seen END AS pos,
+       CASE WHEN sensor_id = 'sensor_1' AND seen < n THEN seen + 1 END AS from_pos, CASE WHEN sensor_id = 'sensor_1' AND seen < n THEN n END AS to_pos
+FROM m"""
 
 
 def follower_ranges(spark: SparkSession, base: str) -> DataFrame:
-    """Each sensor_1 reading with every later sensor_2 reading, given by their positions among sensor_2's."""
-    rows = sensor_readings(spark, base).where(is_a() | is_b()).select(*ORDER, is_b().alias("b"))
+    """Each sensor_1 reading with every later sensor_2 reading.
+
+    sensor_2's readings have their position among themselves in ``pos``; a
+    sensor_1 reading has the positions of its partners in ``from_pos .. to_pos``.
+    """
+    rows = sensor_readings(spark, base).where(is_a() | is_b()).select(*ORDER, "sensor_id", is_b().alias("b"))
     seen = sequence_scan(rows, NO_KEY, ORDER, [Scan("seen", "count", F.when(F.col("b"), 1))], position=None)
     last = F.lit(rows.where("b").count()).cast("long")
-    return seen.where(~F.col("b") & (F.col("seen") < last)).select("seq", (F.col("seen") + 1).alias("from_pos"), last.alias("to_pos"))
+    followed = ~F.col("b") & (F.col("seen") < last)
+    return seen.select("seq", "sensor_id", F.when(F.col("b"), F.col("seen")).alias("pos"), F.when(followed, F.col("seen") + 1).alias("from_pos"),
+                       F.when(followed, last).alias("to_pos"))

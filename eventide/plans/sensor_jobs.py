@@ -559,7 +559,7 @@ FROM sensor_readings s ASOF LEFT JOIN rule_changes r ON s.arrived_at >= r.arrive
 def apply_latest_rule(spark: SparkSession, base: str) -> DataFrame:
     """Each reading takes branch 1, 2 or other from the latest control value before it."""
     r = joins.latest_rule(sensor_readings(spark, base), rule_changes(spark, base), "arrived_at",
-                          ["arrived_at", "seq"], "value")
+                          ["arrived_at", "seq"], ["seq"], "value")
     return r.select("seq", "sensor_id", "rule_value", joins.rule_branch(F.col("rule_value")).alias("branch"))
 
 

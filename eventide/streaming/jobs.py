@@ -24,7 +24,7 @@ def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-                   files_per_batch: int = 1, timeout_s: float | None = None) -> None:
+                   files_per_batch: int | None = 1, timeout_s: float | None = None) -> None:
     """Process every line file currently in ``source_dir`` and stop.
 
     Updated counts are written per micro-batch (update mode) under

@@ -64,13 +64,14 @@ def test_distinct_estimate_within_bound(spark, data_dir):
     assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_ordered_rule_lookup_equals_broadcast(spark, small_dir):
+def test_ordered_rule_lookup_equals_broadcast(spark, small_dir, monkeypatch):
     from eventide.operators import joins
     from eventide.sources.tables import rule_changes, sensor_readings
 
     data, rules = sensor_readings(spark, small_dir), rule_changes(spark, small_dir)
-    small = joins.latest_rule(data, rules, "arrived_at", ["arrived_at", "seq"], "value")
-    ordered = joins.latest_rule_ordered(data, rules, "arrived_at", ["arrived_at", "seq"], ["seq"], "value")
+    small = joins.latest_rule(data, rules, "arrived_at", ["arrived_at", "seq"], ["seq"], "value")
+    monkeypatch.setattr(joins, "BROADCAST_RULES", 10)
+    ordered = joins.latest_rule(data, rules, "arrived_at", ["arrived_at", "seq"], ["seq"], "value")
     assert sorted(map(tuple, small.select("seq", "rule_value").collect())) == sorted(map(tuple, ordered.select("seq", "rule_value").collect()))
 
 
@@ -95,10 +96,18 @@ def test_stopped_stream_raises(spark, small_dir, scratch_dir):
         run_available(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", timeout_s=0.001)
 
 
-def test_matches_far_apart_are_found(spark, scratch_dir):
+def test_all_pairs_can_be_read_from_the_ranges(spark, scratch_dir):
     from eventide.plans import pattern_jobs
     from helpers import readings
 
-    base = readings(spark, scratch_dir, [("sensor_1", 1, 1), ("sensor_2", 50, 1), ("sensor_1", 900, 1), ("sensor_2", 5000, 1)])
-    assert sorted(map(tuple, pattern_jobs.follower_ranges(spark, base).collect())) == [(1, 1, 2), (3, 2, 2)]
-    assert sorted(map(tuple, pattern_jobs.pair_ranges(spark, base).collect())) == [(1, 1, 2, 2)]
+    names = [1, 2, 1, 3, 1, 2, 2, 1, 2, 1]
+    base = readings(spark, scratch_dir, [(f"sensor_{n}", 100 * i, 1) for i, n in enumerate(names)])
+    later = lambda a, b: sorted((i + 1, j + 1) for i, x in enumerate(names) for j, y in enumerate(names) if i < j and (x, y) == (a, b))
+
+    def pairs(rows):
+        at = {r["pos"]: r["seq"] for r in rows if r["pos"] is not None}
+        return sorted((r["seq"], at[p]) for r in rows if r["from_pos"] is not None for p in range(r["from_pos"], r["to_pos"] + 1))
+
+    assert pairs(pattern_jobs.follower_ranges(spark, base).collect()) == later(1, 2)
+    assert pairs(pattern_jobs.later_ranges(spark, base).collect()) == later(1, 1)
+    assert pairs(pattern_jobs.stretch_ranges(spark, base).collect()) == sorted(later(1, 1) + [(i + 1, i + 1) for i, n in enumerate(names) if n == 1])

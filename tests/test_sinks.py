@@ -29,6 +29,14 @@ def test_key_value_and_documents_keep_the_last_arrival(spark, scratch_dir):
     assert docs["sensor_1"] == ("sensor", 6, {"id": "sensor_1", "ts": 10, "vc": 5})
 
 
+def test_clients_get_each_key_once(spark, scratch_dir):
+    base = readings(spark, os.path.join(scratch_dir, "t"), ROWS)
+    kv, docs = os.path.join(scratch_dir, "kv"), f"file:{scratch_dir}/docs"
+    stored = sink_jobs.sensor_kv_latest(spark, base, kv, lambda: writers.FolderKeyValueStore(kv))
+    indexed = sink_jobs.sensor_document_upsert(spark, base, docs, client=lambda: writers.FolderDocumentIndex(docs))
+    assert sorted(r["key"] for r in stored.collect()) == sorted(r["doc_id"] for r in indexed.collect()) == [" sensor_1", "sensor_1", "sensor_2"]
+
+
 def test_json_messages_keep_null_fields(spark, scratch_dir):
     base = readings(spark, os.path.join(scratch_dir, "t"), ROWS)
     msgs = {r.seq: json.loads(r.value)
