@@ -27,16 +27,25 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(F.lower(w)))
 
 
-def _blocks(words: Column, length: int, step: int) -> Column:
-    """Start (from 1) and hash of every ``step``-th run of ``length`` words."""
-    def runs(hashes: Column) -> Column:
+def _blocks(words: Column, length: int, step: int, reach: int) -> Column:
+    """Every ``step``-th run of ``length`` words: its start (from 1), its hash, and the words ``near`` it.
+
+    ``near`` holds the run and up to ``reach`` words on either side; ``lead`` of them come before it.
+    """
+    def runs(own: Column, hashes: Column) -> Column:
         n = F.floor((F.size(hashes) - length) / step).cast("int")
         starts = F.when(n >= 0, F.sequence(F.lit(0), n))
-        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.struct(
-            (i * step + 1).alias("pos"), F.xxhash64(*[F.get(hashes, i * step + k) for k in range(length)]).alias("hash")))
 
-    # Bound to a lambda variable, the word hashes are worked out once, not once a window.
-    return F.get(F.transform(F.array(_hashes(words)), runs), F.lit(0))
+        def run(i: Column) -> Column:
+            lead = F.least(i * step, F.lit(reach))
+            return F.struct((i * step + 1).alias("pos"), F.xxhash64(*[F.get(hashes, i * step + k) for k in range(length)]).alias("hash"),
+                            lead.alias("lead"), F.slice(own, i * step + 1 - lead, lead + length + reach).alias("near"))
+
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), run)
+
+    # Bound to lambda variables, the words and their hashes are worked out once, not once a window.
+    hashed = lambda own: F.get(F.transform(F.array(_hashes(own)), lambda hashes: runs(own, hashes)), F.lit(0))
+    return F.get(F.transform(F.array(words), hashed), F.lit(0))
 
 
 def _agreeing(a: Column, i: Column, b: Column, j: Column, most: int, sign: int) -> Column:
@@ -65,17 +74,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
     own = F.least(F.size("item"), F.lit(window))
     lengths = sorted(r[0] for r in items.select(own).distinct().collect()) or [window]
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    text = docs.select("doc_id", F.xxhash64("text").alias("text_key"), benchmark_words(F.col("text")).alias("words"))
     found = None
     for n in lengths:
         block, reach = (n + 1) // 2, n - (n + 1) // 2
-        known = items.filter(own == n).select("item_id", "item", F.explode(_blocks(F.col("item"), block, 1)).alias("b")).select(
-            "item_id", "item", F.col("b.pos").alias("at"), F.col("b.hash").alias("hash"))
-        known = F.broadcast(known) if size * window <= MAX_BENCHMARK_BYTES else known
+        known = items.filter(own == n).select("item_id", F.explode(_blocks(F.col("item"), block, 1, reach)).alias("b")).select(
+            "item_id", F.col("b.lead").alias("at"), F.col("b.near").alias("item"), F.col("b.hash").alias("hash"))
+        # A row holds the words of two windows at most.
+        known = F.broadcast(known) if size * 2 * window <= MAX_BENCHMARK_BYTES else known
         # The outer form keeps Spark from working the blocks out a second time for a filter.
-        looked_up = text.select("doc_id", "text_key", "words", F.explode_outer(_blocks(F.col("words"), block, block)).alias("b")).select(
-            "doc_id", "text_key", "words", "b.pos", "b.hash").join(known, "hash")
-        i, j = F.col("pos") - 1, F.col("at") - 1
+        looked_up = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
+                                F.explode_outer(_blocks(benchmark_words(F.col("text")), block, block, reach)).alias("b")).select(
+            "doc_id", "text_key", "b.pos", "b.hash", "b.lead", F.col("b.near").alias("words")).join(known, "hash")
+        i, j = F.col("lead"), F.col("at")
         words, item = F.col("words"), F.col("item")
         grown = looked_up.select(
             "doc_id", "text_key", "item_id", "pos", _agreeing(words, i, item, j, block, 1).alias("inside"),
