@@ -18,7 +18,6 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from eventide.llm import repeats
-from eventide.session import shuffle_partitions
 
 WINDOW, ANCHOR = 50, 20
 # Stands between stretches; no UTF-8 text has this byte.
@@ -89,9 +88,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, anchor: int = A
     with the same id do not count as earlier than each other, and rows without
     an id come after all others; extra columns are ignored.
     """
-    parts = repeats.with_parts(docs)
-    shards = shuffle_partitions(docs.sparkSession)
-    hits = repeats.shared_anchors(parts, _units, window, anchor, 1)
+    parts, shards = repeats.with_parts(docs)
+    hits = repeats.shared_anchors(parts, shards, _units, window, anchor, 1)
 
     def each(table: pa.Table, shared: np.ndarray):
         ids = table["doc_id"].combine_chunks().fill_null(repeats.NO_ID).to_pylist()

@@ -15,7 +15,6 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from eventide.llm import repeats
-from eventide.session import shuffle_partitions
 
 WINDOW, BLOCK = 50, 5
 
@@ -63,9 +62,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
     rows with the same id do not count as earlier than each other, and rows
     without an id come after all others; extra columns are ignored.
     """
-    parts = repeats.with_parts(docs)
-    shards = shuffle_partitions(docs.sparkSession)
-    hits = repeats.shared_anchors(parts, _units, window, block, block)
+    parts, shards = repeats.with_parts(docs)
+    hits = repeats.shared_anchors(parts, shards, _units, window, block, block)
 
     def offer(table: pa.Table, hits: pa.Table) -> pa.Table:
         part = hits["part"][0].as_py() if hits.num_rows else 0

@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.session import shuffle_partitions
-
 BASE = 0x9E3779B97F4A7C15
 NO_ID = np.iinfo(np.int64).max
 # Units of short documents that are worked on together.
 RUN = 1 << 20
+# Bytes of text in a part, and bytes of text whose anchors or repeats one shard compares.
+PART, SHARD = 4 << 20, 16 << 20
 
 
 @cache
@@ -85,10 +85,11 @@ def chosen(anchors: np.ndarray, least: np.ndarray, stride: int) -> np.ndarray:
     return np.flatnonzero(anchors == sliding(np.concatenate((edge, least, edge)), count, stride, np.maximum))
 
 
-def with_parts(docs: DataFrame) -> DataFrame:
-    """``part, doc_id, text``: parts follow the session's shuffle partitions, four to each."""
-    n = 4 * shuffle_partitions(docs.sparkSession)
-    return docs.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)).cast("int").alias("part"), "doc_id", "text")
+def with_parts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``part, doc_id, text``, and the number of shards: both follow the bytes of text, at any number of partitions."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(size // PART + 1)).cast("int")
+    return docs.select(part.alias("part"), "doc_id", "text"), size // SHARD + 1
 
 
 def packed(part: int, shards: int, hashes: np.ndarray, **more: np.ndarray) -> pa.Table:
@@ -118,12 +119,11 @@ def regrouped(table: pa.Table, kept: np.ndarray, hashes: np.ndarray, **more: np.
     return pa.table({"part": table["part"].combine_chunks(), **lists}).filter(pa.array(np.diff(ends) > 0))
 
 
-def shared_anchors(parts: DataFrame, split, window: int, block: int, stride: int) -> DataFrame:
+def shared_anchors(parts: DataFrame, shards: int, split, window: int, block: int, stride: int) -> DataFrame:
     """``part, hashes``: a part's anchors that occur in two or more documents, at a multiple of ``stride`` in one.
 
     ``split(texts)`` turns texts into arrays of units.
     """
-    shards = shuffle_partitions(parts.sparkSession)
     flags = np.uint64(3)
 
     def sample(table: pa.Table) -> pa.Table:
