@@ -1,9 +1,12 @@
 """SpotSigs document fingerprints: chains of content words that follow common words.
 
-A signature is the next ``CHAIN`` content words after a common word. They lie in
-running prose, so boilerplate leaves few. A document's fingerprint is the set of
-its signatures; two fingerprints are as alike as their Jaccard similarity, which
-is never above the ratio of their sizes. Built-in Spark expressions only.
+The common words are those that most documents of the corpus have. A signature
+is the next ``CHAIN`` content words after one. Where a text has no common word
+for ``REACH`` words, as in a rare language, a list or a menu, words with a
+certain hash stand in for them, so an edit only changes the signatures near it.
+A document's fingerprint is the set of its signatures; two fingerprints are as
+alike as their Jaccard similarity, which is never above the ratio of their
+sizes. Built-in Spark expressions only.
 """
 
 from __future__ import annotations
@@ -17,14 +20,14 @@ from eventide.llm.components import connected_components
 from eventide.llm.storage import stored
 from eventide.operators.ordered import Scan, sequence_scan
 
-# Common words of English, French, German and Spanish.
-COMMON = ("a an and are as at be by for from in is it of on or that the this to was with "
-          "au dans de des du en est et la le les pour que sur un une "
-          "das dem den der die ein eine ist mit und von zu "
-          "con el los no para por se y").split()
+# At most this many words count as common, each of at most so many characters.
+COMMON, LONGEST = 128, 32
 CHAIN = 2
 # How many words after a common word are searched for content words.
 REACH = 8
+# One word in so many stands in where common words are missing.
+STAND_IN = 4
+NO_PLACE = (1 << 63) - 1
 
 
 def _bound(value: Column, use) -> Column:
@@ -32,17 +35,35 @@ def _bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def signatures(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def common_words(docs: DataFrame) -> list[str]:
+    """The words that most documents have: ``COMMON`` of them, but no more than an eighth of all distinct words."""
+    words = docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).filter(F.length("word") <= LONGEST)
+    counts = stored(words.groupBy("word").count(), "document-frequencies")
+    most = counts.orderBy(F.desc("count"), "word").limit(min(COMMON, counts.count() // 8))
+    return [r["word"] for r in most.collect()]
+
+
+def signatures(text: Column, common: list[str]) -> Column:
     """The sorted set of signature hashes; a text with words but no signature has one, of the whole text."""
     def chains(words: Column) -> Column:
+        def anchor(w: Column, i: Column) -> Column:
+            before = F.array(*[F.get(words, i - k) for k in range(1, REACH + 1)])
+            alone = (F.pmod(F.hash(w), F.lit(STAND_IN)) == 0) & ~F.exists(before, lambda b: F.coalesce(b.isin(common), F.lit(False)))
+            return F.when(w.isin(common), i).when(alone, i)
+
         def chain(i: Column) -> Column:
-            after = F.filter(F.array(*[F.get(words, i + k) for k in range(1, REACH + 1)]), lambda w: ~w.isin(COMMON))
-            return F.hash(F.slice(after, 1, CHAIN))
-        anchors = F.filter(F.transform(words, lambda w, i: F.when(w.isin(COMMON), i)), lambda i: i.isNotNull())
-        found = F.array_sort(F.array_distinct(F.transform(anchors, chain)))
+            after = F.filter(F.array(*[F.get(words, i + k) for k in range(1, REACH + 1)]), lambda w: ~w.isin(common))
+            return _bound(after, lambda a: F.when(F.size(a) > 0, F.hash(F.slice(a, 1, CHAIN))))
+
+        anchors = F.filter(F.transform(words, anchor), lambda i: i.isNotNull())
+        found = F.array_sort(F.array_compact(F.array_distinct(F.transform(anchors, chain))))
         return _bound(found, lambda f: F.when((F.size(f) > 0) | (F.size(words) == 0), f).otherwise(F.array(F.hash(words))))
 
-    return _bound(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != ""), chains)
+    return _bound(_words(text), chains)
 
 
 def digest(found: Column) -> Column:
@@ -65,7 +86,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     the few signatures that any two alike ones must have in common. Equal
     fingerprints count once.
     """
-    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), signatures(F.col("text")).alias("found")).withColumn(
+    found = signatures(F.col("text"), common_words(docs))
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), found.alias("found")).withColumn(
         "fingerprint", digest(F.col("found"))), "signatures")
     sets = rows.groupBy("fingerprint").agg(F.first("found").alias("found")).withColumn("node", F.xxhash64("fingerprint"))
     size = F.size("found")
@@ -87,12 +109,13 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     after the last comes the first. The edited text has its last third replaced
     by as much of the next text's start. Rows with equal id and text count as
     one document in this order, and each gets its own equal result; null texts
-    are empty; a single document is its own next. Columns: ``doc_id, n_chars,
+    are empty; a single document is its own next; the least long counts as no id. Columns: ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
     """
+    common = common_words(docs)
     text = F.coalesce("text", F.lit(""))
-    place = F.coalesce(-F.col("doc_id"), F.lit((1 << 63) - 1)).alias("place")
-    rows = docs.select("doc_id", place, F.xxhash64(text).alias("key"), text.alias("text"))
+    place = F.coalesce(F.bitwise_not("doc_id"), F.lit(NO_PLACE)).alias("place")
+    rows = docs.select(place, F.xxhash64(text).alias("key"), text.alias("text"))
     ids = stored(rows.groupBy("place", "key").agg(F.max(F.length("text")).alias("n")), "document-order")
     last = ids.agg(F.max(F.struct("place", "key", "n")).alias("last")).first()["last"]
     if last is None:
@@ -101,14 +124,16 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     order = sequence_scan(ids, [], ["place", "key"], [Scan("before", "prev", before)], position=None)
     order = order.select("place", "key", F.coalesce("before", F.struct(*[
         F.lit(v).cast(t).alias(c) for v, t, c in zip(last, ("long", "long", "int"), ("place", "key", "n"))])).alias("before"))
-    known = rows.withColumn("found", signatures(F.col("text"))).join(order, ["place", "key"])
-    following = known.dropDuplicates(["place", "key"]).select(
+    # Both joins read the same columns in the same distribution, so that texts are shuffled once.
+    known = rows.withColumn("found", signatures(F.col("text"), common))
+    following = known.join(order.hint("merge"), ["place", "key"]).dropDuplicates(["place", "key"]).select(
         "before.place", "before.key", F.expr("left(text, cast(before.n div 3 as int))").alias("start"), F.col("found").alias("next_found"))
-    joined = known.drop("before").join(following, ["place", "key"])
+    joined = known.join(following.hint("merge"), ["place", "key"]).withColumn(
+        "doc_id", F.when(F.col("place") != NO_PLACE, F.bitwise_not("place")))
     edited = joined.withColumn("n_chars", F.length("text").cast("long")).withColumn(
         "edited", F.expr("concat(left(text, cast(n_chars - n_chars div 3 as int)), start)"))
     done = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "found", "next_found",
-                         signatures(F.col("edited")).alias("edited_found"))
+                         signatures(F.col("edited"), common).alias("edited_found"))
     return done.select("doc_id", "n_chars", "edited_sha256", digest(F.col("found")).alias("fingerprint"),
                        digest(F.col("edited_found")).alias("edited_fingerprint"),
                        likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),

@@ -269,6 +269,56 @@ def test_fingerprints(docs, empty, spark):
     assert edited[1] == hashlib.sha256(prose[:len(prose) - cut].encode()).hexdigest()
 
 
+def test_fingerprints_compare_with_the_next_document(docs):
+    """Order, edited texts and likenesses against plain Python, with the corpus's own common words."""
+    common = set(spot_signatures.common_words(docs))
+    distinct = {w for r in rows() for w in re.findall(r"[^\W_]+", (r[1] or "").lower())}
+    assert len(common) == min(spot_signatures.COMMON, len(distinct) // 8)
+
+    texts = {(r[0], r[1] or "") for r in rows()}
+    got = spot_signatures.compare_with_next(docs).collect()
+    edits = {(r["doc_id"], r["edited_sha256"]) for r in got}
+    by_id = {}
+    for doc_id, text in texts:
+        by_id.setdefault(doc_id, []).append(text)
+    ids = sorted((i for i in by_id if i is not None), reverse=True)
+    for doc_id, after in zip(ids, ids[1:]):
+        if len(by_id[doc_id]) == len(by_id[after]) == 1:
+            text, start = by_id[doc_id][0], by_id[after][0]
+            cut = len(text) // 3
+            edited = text[:len(text) - cut] + start[:cut]
+            assert (doc_id, hashlib.sha256(edited.encode()).hexdigest()) in edits
+    long = next(r for r in got if r["n_chars"] > 10000)
+    assert 0.3 < long["near_edited"] < 0.9 and long["near_next"] < 0.1
+
+
+def test_signatures_equal_plain_chains(spark):
+    """Where common words stand close together, signatures are exactly the pairs of content words after them."""
+    common = ["the", "of"]
+    text = "the red fox of old hills the fox saw of the red fox the"
+    words = text.split()
+    chains = {tuple([w for w in words[i + 1:i + 9] if w not in common][:2]) for i, w in enumerate(words) if w in common} - {()}
+    table = spark.createDataFrame([(text, [list(c) for c in chains])], "text string, chains array<array<string>>")
+    got = table.select(spot_signatures.signatures(F.col("text"), common).alias("found"),
+                       F.array_sort(F.transform("chains", lambda c: F.hash(c))).alias("want")).first()
+    assert got["found"] == got["want"]
+
+
+def test_languages_without_common_words_keep_a_likeness(spark):
+    """Made-up Cyrillic and Greek texts among many others: one changed word leaves most signatures."""
+    texts = [invented(n, 80) for n in range(60)]
+    for letters in ("абвгдежзик", "αβγδεζηθικ"):
+        text = invented(7, 90, letters)
+        words = text.split()
+        texts += [text, " ".join([*words[:40], "слово", *words[41:]])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = spot_signatures.common_words(table)
+    found = [set(r[0]) for r in table.orderBy("doc_id").select(spot_signatures.signatures(F.col("text"), common)).collect()]
+    for a, b in ((60, 61), (62, 63)):
+        assert not set(texts[a].split()) & set(common)
+        assert len(found[a] & found[b]) / len(found[a] | found[b]) > 0.7
+
+
 def test_similar_lines(spark, empty):
     line = invented(1, 40)
     table = spark.createDataFrame([(1, f"{line}\n\n{invented(2, 30)}", 0), (2, f"{line} more\n{invented(3, 30)}", 0), (3, None, 0), (3, "", 0), (4, line, 0), (4, line, 0)],
