@@ -1,7 +1,7 @@
 """SpotSigs document fingerprints: chains of content words that follow common words.
 
 The common words are those that most documents of the corpus have. A signature
-is the next ``CHAIN`` content words after one. Where a text has no common word
+is the two content words that follow one. Where a text has no common word
 for ``REACH`` words, as in a rare language, a list or a menu, words with a
 certain hash stand in for them, so an edit only changes the signatures near it.
 A document's fingerprint is the set of its signatures; two fingerprints are as
@@ -12,6 +12,8 @@ sizes. Built-in Spark expressions only.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,7 @@ from eventide.operators.ordered import Scan, sequence_scan
 
 # At most this many words count as common, each of at most so many characters.
 COMMON, LONGEST = 128, 32
-CHAIN = 2
-# How many words after a common word are searched for content words.
+# How many words after a common word are searched for the second content word, and how many before a stand-in are looked at.
 REACH = 8
 # One word in so many stands in where common words are missing.
 STAND_IN = 4
@@ -50,17 +51,18 @@ def common_words(docs: DataFrame) -> list[str]:
 def signatures(text: Column, common: list[str]) -> Column:
     """The sorted set of signature hashes; a text with words but no signature has one, of the whole text."""
     def chains(words: Column) -> Column:
-        def anchor(w: Column, i: Column) -> Column:
-            before = F.array(*[F.get(words, i - k) for k in range(1, REACH + 1)])
-            alone = (F.pmod(F.hash(w), F.lit(STAND_IN)) == 0) & ~F.exists(before, lambda b: F.coalesce(b.isin(common), F.lit(False)))
-            return F.when(w.isin(common), i).when(alone, i)
-
-        def chain(i: Column) -> Column:
-            after = F.filter(F.array(*[F.get(words, i + k) for k in range(1, REACH + 1)]), lambda w: ~w.isin(common))
-            return _bound(after, lambda a: F.when(F.size(a) > 0, F.hash(F.slice(a, 1, CHAIN))))
-
-        anchors = F.filter(F.transform(words, anchor), lambda i: i.isNotNull())
-        found = F.array_sort(F.array_compact(F.array_distinct(F.transform(anchors, chain))))
+        def near(i: Column, step: int) -> Column:
+            return F.get(words, i + step)
+
+        def chain(w: Column, i: Column) -> Column:
+            # Of common words in a row, the last one has the chain of all.
+            leads = ~near(i, 1).isin(common)
+            alone = ~reduce(or_, [F.coalesce(near(i, -k).isin(common), F.lit(False)) for k in range(1, REACH + 1)])
+            anchor = w.isin(common) | ((F.pmod(F.hash(w), F.lit(STAND_IN)) == 0) & alone)
+            second = F.coalesce(*[F.when(~near(i, k).isin(common), near(i, k)) for k in range(2, REACH + 1)])
+            return F.when(leads & anchor, F.hash(near(i, 1), second))
+
+        found = F.array_sort(F.array_distinct(F.array_compact(F.transform(words, chain))))
         return _bound(found, lambda f: F.when((F.size(f) > 0) | (F.size(words) == 0), f).otherwise(F.array(F.hash(words))))
 
     return _bound(_words(text), chains)

@@ -298,9 +298,9 @@ def test_signatures_equal_plain_chains(spark):
     text = "the red fox of old hills the fox saw of the red fox the"
     words = text.split()
     chains = {tuple([w for w in words[i + 1:i + 9] if w not in common][:2]) for i, w in enumerate(words) if w in common} - {()}
-    table = spark.createDataFrame([(text, [list(c) for c in chains])], "text string, chains array<array<string>>")
+    table = spark.createDataFrame([(text, [(*c, None)[:2] for c in chains])], "text string, chains array<struct<a: string, b: string>>")
     got = table.select(spot_signatures.signatures(F.col("text"), common).alias("found"),
-                       F.array_sort(F.transform("chains", lambda c: F.hash(c))).alias("want")).first()
+                       F.array_sort(F.transform("chains", lambda c: F.hash(c["a"], c["b"]))).alias("want")).first()
     assert got["found"] == got["want"]
 
 
