@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from eventide.llm import (byte_repeats, decontamination, fuzzy_lines, hidden_markov, language, mixing, passages, simhash,
+from eventide.llm import (byte_repeats, decontamination, fuzzy_lines, hidden_markov, language, mixing, passages, repeats, simhash,
                           spot_signatures, token_records)
 from eventide.llm.components import connected_components
 
@@ -67,7 +67,21 @@ def expected_left(units, joined, window=50):
         yield doc_id, len(u), len(gone), joined([x for i, x in enumerate(u) if i not in gone])
 
 
-def test_repeated_passages(docs, empty):
+@pytest.fixture()
+def many_parts(monkeypatch):
+    """Deal even small tables over many parts and shards."""
+    monkeypatch.setattr(repeats, "PART", 4000)
+    monkeypatch.setattr(repeats, "SHARD", 8000)
+
+
+def test_parts_follow_the_text(docs, many_parts):
+    size = sum(len((r[1] or "").encode()) for r in rows())
+    parts, shards = repeats.with_parts(docs)
+    assert shards == size // 8000 + 1 > 3
+    assert 3 < parts.select("part").distinct().count() <= size // 4000 + 1
+
+
+def test_repeated_passages(docs, empty, many_parts):
     got = passages.remove_repeated_passages(docs).collect()
     want = list(expected_left(lambda t: tuple(WORD.findall(t)), " ".join))
     assert sum(w[2] for w in want) > 200
@@ -75,7 +89,7 @@ def test_repeated_passages(docs, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
-def test_repeated_bytes(docs, empty):
+def test_repeated_bytes(docs, empty, many_parts):
     got = byte_repeats.remove_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", F.sha2("kept", 256)).collect()
     same(got, expected_left(str.encode, lambda b: hashlib.sha256(bytes(b)).hexdigest()))
     assert byte_repeats.remove_repeated_bytes(empty).count() == 0
