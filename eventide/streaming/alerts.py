@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.streaming.events import SECOND, Rule, follow
@@ -19,7 +19,7 @@ class SustainedRise(Rule):
     def __init__(self, delay_s: int) -> None:
         self.delay = delay_s * SECOND
 
-    def event(self, memory: dict[str, Any], event: Row) -> list[tuple]:
+    def event(self, memory: dict[str, Any], event: dict[str, Any]) -> list[tuple]:
         if event["vc"] is None:
             return []
         if memory["level"] is not None and event["vc"] <= memory["level"]:
@@ -42,7 +42,7 @@ class Silence(Rule):
     def __init__(self, limit_s: int) -> None:
         self.limit = limit_s * SECOND
 
-    def event(self, memory: dict[str, Any], event: Row) -> list[tuple]:
+    def event(self, memory: dict[str, Any], event: dict[str, Any]) -> list[tuple]:
         back = [] if memory["alerted"] is None else [(memory["seq"], memory["since"], memory["alerted"], event["at"])]
         memory.update(deadline=event["at"] + self.limit, seq=event["seq"], since=event["at"], alerted=None)
         return back
@@ -61,7 +61,7 @@ class UnpaidOrder(Rule):
     def __init__(self, limit_s: int) -> None:
         self.limit = limit_s * SECOND
 
-    def event(self, memory: dict[str, Any], event: Row) -> list[tuple]:
+    def event(self, memory: dict[str, Any], event: dict[str, Any]) -> list[tuple]:
         paid = memory["deadline"] is not None and event["event_type"] == "pay"
         found = [(memory["create_seq"], event["seq"], "paid")] if paid else []
         created = event["event_type"] == "create"
@@ -83,7 +83,7 @@ class PaymentMatch(Rule):
     def __init__(self, keep_s: int | None) -> None:
         self.keep = keep_s
 
-    def event(self, memory: dict[str, Any], event: Row) -> list[tuple]:
+    def event(self, memory: dict[str, Any], event: dict[str, Any]) -> list[tuple]:
         if memory["side"] is not None and memory["side"] != event["side"]:
             order, receipt = (memory, event) if event["side"] else (event, memory)
             found = [(order["order_id"], order["seq"], receipt["seq"])]
@@ -104,7 +104,7 @@ class EachTimer(Rule):
     memory = "deadline bigint, last bigint"
     results = "fire_us bigint"
 
-    def event(self, memory: dict[str, Any], event: Row) -> list[tuple]:
+    def event(self, memory: dict[str, Any], event: dict[str, Any]) -> list[tuple]:
         if memory["last"] == event["at"]:
             return []
         memory["last"] = event["at"]

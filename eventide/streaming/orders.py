@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.streaming.events import SECOND, Rule, follow
@@ -26,7 +26,7 @@ class Confirmation(Rule):
     memory = "deadline bigint, receipt_time bigint, orders array<bigint>"
     results = "order_id bigint, receipt_time bigint, at_us bigint"
 
-    def event(self, memory: dict[str, Any], event: Row) -> list[tuple]:
+    def event(self, memory: dict[str, Any], event: dict[str, Any]) -> list[tuple]:
         orders = list(memory["orders"] or [])
         if event["order_id"] is None:
             if memory["receipt_time"] is not None and memory["receipt_time"] <= event["event_time"]:
@@ -42,14 +42,14 @@ class Confirmation(Rule):
 class OrderState(Rule):
     """An order's row, from its events and the receipts of its payments."""
 
-    memory = ("deadline bigint, version bigint, due boolean, cancelled boolean, create_time bigint, pay_time bigint, paid_at timestamp, pay_seq bigint, "
+    memory = ("deadline bigint, version bigint, due boolean, cancelled boolean, create_time bigint, pay_time bigint, paid_at bigint, pay_seq bigint, "
               "tx_id string, tx_ids array<string>, receipt_times array<bigint>, row array<string>")
     results = "version bigint, status string, create_time bigint, pay_time bigint, tx_id string, receipt_time bigint"
 
     def __init__(self, limit_s: int) -> None:
         self.limit = limit_s
 
-    def event(self, memory: dict[str, Any], event: Row) -> list[tuple]:
+    def event(self, memory: dict[str, Any], event: dict[str, Any]) -> list[tuple]:
         kind = event["event_type"]
         if memory["version"] is None:
             memory.update(version=0, deadline=event["at"] + self.limit * SECOND)

@@ -3,13 +3,14 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventide.sources.tables import SCHEMAS
 from eventide.streaming import alerts, orders, running
-from eventide.streaming.events import SECOND
+from eventide.streaming.events import CHUNK, SECOND, _Follower, _pack, _unpacked
 from eventide.streaming.runner import file_stream, run_available
 from helpers import EPOCH, arrival, bag
 
@@ -162,3 +163,39 @@ def test_late_events_are_handed_over_when_the_watermark_moves(spark, scratch_dir
     late = resumed(spark, scratch_dir, running.first_levels, {"sensor_readings": [reading(1, "a", 0), reading(2, "b", 50)]},
                    {"sensor_readings": [reading(3, "c", 3)]})
     assert sorted(r["seq"] for r in late.collect()) == [1, 2, 3]
+
+
+class Pages(dict):
+    """A group's map state, in memory."""
+
+    getValue, updateValue = dict.get, dict.__setitem__
+
+    def removeKey(self, key):
+        self.pop(key, None)
+
+
+def test_many_keys_share_a_packed_row():
+    """Spark hands over a row for each group of keys, not for each key or event; heartbeats are left out."""
+    n = 20_000
+    events = pa.RecordBatch.from_pydict({"group": [None if i == 5 else i % 7 for i in range(n)], "key": list(range(n)), "at": list(range(n, 0, -1))})
+    rows = [row for batch in _pack(iter([events.slice(0, n // 2), events.slice(n // 2)])) for row in batch.to_pylist()]
+    assert [row["group"] for row in rows] == list(range(7))
+    assert all(row["first"] == min(_unpacked(row["events"])["at"].to_pylist()) for row in rows)
+    assert sorted(key for row in rows for key in _unpacked(row["events"])["key"].to_pylist()) == [i for i in range(n) if i != 5]
+
+
+@pytest.mark.parametrize("rule", [running.Frame(range_s=3), alerts.SustainedRise(5)], ids=lambda rule: type(rule).__name__)
+def test_a_key_with_very_many_events_is_handed_over_in_parts(rule):
+    rng = random.Random(6)
+    events = [{"page": 0, "key": "hot" if i % 50 else f"k{i % 400}", "at": i // 3 * SECOND, "seq": i, "vc": rng.choice([None, 1, 2, 3]), "seen": 0}
+              for i in range(4 * CHUNK)]
+    now = events[-1]["at"]
+    follower = _Follower(rule, ["key"], ["seq"], None)
+    follower.pages = Pages()
+    parts = list(follower._hand_over(pa.Table.from_pylist(rng.sample(events, len(events))), now))
+    assert len(parts) >= 4
+    want = []
+    for key in sorted({e["key"] for e in events}):
+        memory = dict.fromkeys(follower.fields)
+        want += [(key, *r) for r in rule.run(memory, [e for e in events if e["key"] == key], now)]
+    assert sorted((r for results, _ in parts for r in results), key=str) == sorted(want, key=str)
