@@ -12,6 +12,8 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -40,42 +42,56 @@ class Accumulator:
         raise NotImplementedError
 
 
+# States or results that are brought together before they are handed on.
+BATCH = 10_000
+
+
 def accumulate(df: DataFrame, keys: list[str], order: list[str], columns: list[str], accumulator: Accumulator) -> DataFrame:
     """Apply ``accumulator`` to the rows of each key in ``order``: the keys and the accumulator's result columns.
 
     The accumulator sees ``order`` and ``columns``. Null is a key like any other.
     """
-    rows = df.select(F.struct(*keys).alias("_key"), *dict.fromkeys([*order, *columns]))
-    names = [c for c in rows.columns if c != "_key"]
+    key = [f"_key{i}" for i in range(len(keys))]
+    rows = df.select(*[F.col(k).alias(alias) for k, alias in zip(keys, key)], *dict.fromkeys([*order, *columns]))
+    names = rows.columns[len(keys):]
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, state, place = None, None, TaskContext.get().partitionId()
-        key_type = schema.field("_key").type
-
-        def packed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([key], key_type), pa.array([place], pa.int32()), pa.array([pickle.dumps(state)])],
-                                              ["_key", "_place", "_state"])
-
-        for batch in batches:
-            for its_key, row in zip(batch["_key"].to_pylist(), batch.select(names).to_pylist()):
-                if key != its_key:
-                    if key is not None:
-                        yield packed()
-                    key, state = its_key, accumulator.create()
-                state = accumulator.add(state, row)
-        if key is not None:
-            yield packed()
-
-    def complete(table: pa.Table) -> pa.Table:
-        states = [pickle.loads(s) for s in table.sort_by("_place")["_state"].to_pylist()]
-        key = table["_key"][0].as_py()
-        found = accumulator.finish(reduce(accumulator.merge, states))
-        return pa.Table.from_pylist([{"_key": key, **dict(zip(results, row))} for row in found], schema)
-
-    kind = rows.schema["_key"].dataType.simpleString()
-    completed = StructType.fromDDL(f"_key {kind}, {accumulator.results}")
-    schema, results = to_arrow_schema(completed), completed.names[1:]
-    ranged = rows.repartitionByRange("_key", *order).sortWithinPartitions("_key", *order)
-    partials = ranged.mapInArrow(partial, f"_key {kind}, _place int, _state binary")
-    found = partials.groupBy("_key").applyInArrow(complete, completed)
-    return found.select("_key.*", *results)
+        place = TaskContext.get().partitionId()
+
+        def states() -> Iterator[tuple]:
+            for its_key, same in groupby(_keyed(batches, key, names), itemgetter(0)):
+                state = accumulator.create()
+                for _, values in same:
+                    state = accumulator.add(state, dict(zip(names, values)))
+                yield *its_key, place, pickle.dumps(state)
+
+        return _batches(states(), partials)
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def results() -> Iterator[tuple]:
+            for its_key, same in groupby(_keyed(batches, key, ["_state"]), itemgetter(0)):
+                state = reduce(accumulator.merge, (pickle.loads(packed) for _, (packed,) in same))
+                yield from ((*its_key, *row) for row in accumulator.finish(state))
+
+        return _batches(results(), completed)
+
+    key_fields = [rows.schema[k] for k in key]
+    partial_type = StructType([*key_fields, *StructType.fromDDL("_place int, _state binary").fields])
+    result_type = StructType([*key_fields, *StructType.fromDDL(accumulator.results).fields])
+    partials, completed = to_arrow_schema(partial_type), to_arrow_schema(result_type)
+    ranged = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
+    # A key's states meet in one task, in order; a task completes all its keys in one pass.
+    met = ranged.mapInArrow(partial, partial_type).repartition(*key).sortWithinPartitions(*key, "_place")
+    return met.mapInArrow(complete, result_type).toDF(*keys, *result_type.names[len(keys):])
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], key: list[str], names: list[str]) -> Iterator[tuple[tuple, tuple]]:
+    """Each row's key, in which times are whole numbers, and its values."""
+    for batch in batches:
+        of_key = [batch[k].cast(pa.int64()) if pa.types.is_timestamp(batch[k].type) else batch[k] for k in key]
+        yield from zip(zip(*(c.to_pylist() for c in of_key)), zip(*(batch[n].to_pylist() for n in names)))
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, BATCH)):
+        yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*some), schema)], schema=schema)

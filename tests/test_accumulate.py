@@ -42,3 +42,11 @@ def test_accumulate_spreads_a_key_over_tasks(spark):
     want = [(name, *rise) for name in ("hot", None) for rise in brute([r[1:] for r in rows if r[0] == name])]
     assert got == sorted(want, key=str)
     assert accumulate(table.where("ts < 0"), ["name"], ["ts"], ["vc"], LargestRises()).count() == 0
+
+
+def test_accumulate_completes_many_keys_in_one_pass(spark):
+    """A task goes through its keys in one call, however many there are, also where a key is a time."""
+    table = spark.range(30_000).selectExpr("timestamp_seconds(id div 2) AS at", "id AS ts", "cast(id % 2 AS int) AS vc")
+    found = accumulate(table, ["at"], ["ts"], ["vc"], LargestRises())
+    assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
+    assert found.where("unix_seconds(at) * 2 = start_ts AND end_ts = start_ts + 1").count() == found.count() == 15_000
