@@ -95,6 +95,12 @@ def test_repeated_bytes(docs, empty, many_parts):
     assert byte_repeats.remove_repeated_bytes(empty).count() == 0
 
 
+def test_a_bin_of_stretches_is_settled_on_its_own():
+    """Windows of four bytes: "bcde" begins in document 2 first, the windows after it in document 5."""
+    told = byte_repeats.earliest_owners({b"abcdef": 5, b"bcde": 2, b"cdefg": 9}, 4)
+    assert {s: found[1:] for s, found in told.items()} == {b"abcdef": ([0, 1, 2], [5, 2, 5]), b"bcde": ([0], [2]), b"cdefg": ([0, 1], [5, 9])}
+
+
 def test_common_prefix_groups_match_sorted_strings():
     text = np.frombuffer(("banana band" * 3 + "\x00").encode(), np.uint8)
     order, group = byte_repeats.common_prefix_groups(text, 4)
