@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.sources.tables import SCHEMAS
 from eventide.streaming import alerts, orders, running
-from eventide.streaming.events import CHUNK, SECOND, _Follower, _pack, _unpacked
+from eventide.streaming.events import CHUNK, SECOND, _Follower, _pack, _rows, _unpacked
 from eventide.streaming.runner import file_stream, run_available
 from helpers import EPOCH, arrival, bag
 
@@ -199,3 +199,19 @@ def test_a_key_with_very_many_events_is_handed_over_in_parts(rule):
         memory = dict.fromkeys(follower.fields)
         want += [(key, *r) for r in rule.run(memory, [e for e in events if e["key"] == key], now)]
     assert sorted((r for results, _ in parts for r in results), key=str) == sorted(want, key=str)
+
+
+def test_rows_ask_for_column_names_once():
+    """A table makes its list of names anew each time, so asking at every row makes up most of a stream's work."""
+    class Counted:
+        asked = 0
+        columns = pa.table({"a": range(100), "b": range(100)}).columns
+
+        @property
+        def column_names(self):
+            self.asked += 1
+            return ["a", "b"]
+
+    table = Counted()
+    assert _rows(table) == [{"a": i, "b": i} for i in range(100)]
+    assert table.asked == 1
