@@ -389,3 +389,13 @@ def test_near_copies_on_one_template_are_all_found(spark):
 
 def test_checksums_are_masked():
     assert token_records.masked(b"abc") != zlib.crc32(b"abc")
+
+
+def test_sorting_finds_the_first_borders():
+    """Made-up bytes; backward steps are only needed beyond what the sort has compared."""
+    text = np.frombuffer(b"abcabcabdabcabcabd" * 9 + b"\xff", np.uint8)
+    order, border, known = byte_repeats.suffix_order(text, 51)
+    data = text.tobytes()
+    assert known == 32
+    inside = [i for i in range(1, len(order)) if max(order[i - 1], order[i]) + known <= len(data)]
+    assert all(border[i] == (data[order[i - 1]:][:known] != data[order[i]:][:known]) for i in inside)
