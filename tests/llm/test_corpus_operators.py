@@ -399,3 +399,13 @@ def test_sorting_finds_the_first_borders():
     assert known == 32
     inside = [i for i in range(1, len(order)) if max(order[i - 1], order[i]) + known <= len(data)]
     assert all(border[i] == (data[order[i - 1]:][:known] != data[order[i]:][:known]) for i in inside)
+
+
+def test_pieces_are_those_of_the_tokenizer():
+    """Made-up texts of letters, numbers, marks and white space of many scripts, within and beyond the 65,536 common characters."""
+    rng = random.Random(4)
+    common = [*" \n\t's1a\u3000\x1c\x85\xa0", *(chr(rng.randrange(1, 0xD800)) for _ in range(200))]
+    for alphabet in (common, [*common, "\U0001d400", "\U0001f600", "\U00020000"]):
+        for _ in range(300):
+            text = "".join(rng.choices(alphabet, k=40))
+            assert token_records.pieces_of(text) == token_records.PIECE.findall(text)
