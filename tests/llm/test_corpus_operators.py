@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, on small invented tables with odd rows."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -409,3 +410,23 @@ def test_pieces_are_those_of_the_tokenizer():
         for _ in range(300):
             text = "".join(rng.choices(alphabet, k=40))
             assert token_records.pieces_of(text) == token_records.PIECE.findall(text)
+
+
+def test_expected_counts_are_those_of_all_paths():
+    """A made-up model and sequences short enough to sum over every path of states."""
+    rng = np.random.default_rng(8)
+    model = hidden_markov.Model.from_counts(rng.random(2), rng.random((2, 2)), rng.random((3, 2)))
+    sequences = [[0, 2, 1, 1], [2], [1, 0]]
+    start, step, emit = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for seen in sequences:
+        paths = list(itertools.product(range(2), repeat=len(seen)))
+        weight = [model.start[p[0]] * np.prod([model.step[a, b] for a, b in zip(p, p[1:])]) * np.prod([model.emit[s, k] for s, k in zip(seen, p)])
+                  for p in paths]
+        for p, w in zip(paths, np.array(weight) / sum(weight)):
+            start[p[0]] += w
+            for a, b in zip(p, p[1:]):
+                step[a, b] += w
+            for s, k in zip(seen, p):
+                emit[s, k] += w
+    got = hidden_markov.expected_counts(model, np.concatenate(sequences), np.array([len(s) for s in sequences]))
+    assert all(np.allclose(a, b) for a, b in zip(got, (start, step, emit)))
