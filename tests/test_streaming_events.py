@@ -215,3 +215,30 @@ def test_rows_ask_for_column_names_once():
     table = Counted()
     assert _rows(table) == [{"a": i, "b": i} for i in range(100)]
     assert table.asked == 1
+
+
+def test_state_is_written_only_where_it_changes(spark):
+    """Every call to Spark's state takes longer than an event does."""
+    class Counted(Pages):
+        writes = 0
+
+        def updateValue(self, key, value):
+            self.writes += 1
+            self[key] = value
+
+        def removeKey(self, key):
+            self.writes += 1
+            del self[key]
+
+    def written(rule, *batches):
+        follower = _Follower(rule, ["key"], ["seq"], None)
+        follower.pages = Counted()
+        for events in batches:
+            rows = [{"page": i, "key": f"k{i}", "at": seq, "seq": seq, "side": side, "order_id": i, "ts": 0, "vc": 1, "arrived_at": seq, "seen": 0}
+                    for i in range(8) for seq, side in events]
+            list(follower._hand_over(pa.Table.from_pylist(rows), SECOND))
+        return follower.pages.writes, len(follower.pages)
+
+    assert written(running.First(None), [(1, 0)], [(2, 0), (3, 0)]) == (8, 8)  # later events leave a key's memory as it is
+    assert written(alerts.PaymentMatch(None), [(1, 0), (2, 1)]) == (0, 0)  # nothing was kept, nothing is left
+    assert written(alerts.PaymentMatch(None), [(1, 0)], [(2, 1)]) == (16, 0)
