@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.sources.tables import SCHEMAS
 from eventide.streaming import alerts, orders, running
-from eventide.streaming.events import CHUNK, SECOND, _Follower, _pack, _rows, _unpacked
+from eventide.streaming.events import CHUNK, SECOND, _Follower, _pack, _place, _rows, _unpacked
 from eventide.streaming.runner import file_stream, run_available
 from helpers import EPOCH, arrival, bag
 
@@ -242,3 +242,7 @@ def test_state_is_written_only_where_it_changes(spark):
     assert written(running.First(None), [(1, 0)], [(2, 0), (3, 0)]) == (8, 8)  # later events leave a key's memory as it is
     assert written(alerts.PaymentMatch(None), [(1, 0), (2, 1)]) == (0, 0)  # nothing was kept, nothing is left
     assert written(alerts.PaymentMatch(None), [(1, 0)], [(2, 1)]) == (16, 0)
+
+
+def test_many_keys_share_a_page_of_state(spark):
+    assert spark.range(1 << 16).select(*_place(["id"])).distinct().count() <= 1 << 13
