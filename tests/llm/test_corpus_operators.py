@@ -267,6 +267,16 @@ def test_every_training_round_learns_from_all_texts(spark):
     assert np.allclose(got.step, want.step, atol=1e-6) and np.allclose(got.emit, want.emit, atol=1e-6)
 
 
+def test_symbols_of_known_words_are_looked_up_once(monkeypatch):
+    asked = []
+    group = hidden_markov._group
+    monkeypatch.setattr(hidden_markov, "_group", lambda word: asked.append(word) or group(word))
+    words = hidden_markov.Vocabulary({b"often": 0, b"seldom": 1}, np.array([9, 2]), 1, np.zeros(hidden_markov.GROUPS, np.int64), 11, 2)
+    place, symbol = words.encode([b"often", b"seldom", b"never"] * 5)
+    assert place.tolist() == [0, 1, -1] * 5 and symbol.tolist() == [0, 1 + group(b"seldom"), 1 + group(b"never")] * 5
+    assert asked.count(b"seldom") == 1
+
+
 def test_forward_pass_sums_over_all_paths():
     rng = np.random.default_rng(1)
     model = hidden_markov.Model.from_counts(rng.random(2), rng.random((2, 2)), rng.random((3, 2)))
